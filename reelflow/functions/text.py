@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # White space as Python's str.split() sees it: ASCII white space, the
 # separators U+001C..U+001F, NEL, and every Unicode space separator.
-WS_CLASS = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
+WS_CLASS = r"[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]"
 TAG = r"<[^>]*>"
 WORD_CHARS = r"\p{L}\p{N}_"
 
