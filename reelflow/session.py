@@ -12,12 +12,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "reelflow",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Return a session with the settings the jobs rely on.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time; skew-join splitting handles hot keys (one blockbuster can own a
-    large share of the review pages).  The UI stays off.
+    large share of the review pages).  The UI stays off.  ``checkpoint_dir``
+    sets ``spark.checkpoint.dir``, a static setting that must be given before
+    the session starts; on a cluster it names storage every executor reaches.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "reelflow",
                .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     return builder.getOrCreate()
 
 
@@ -40,16 +45,15 @@ def shared_dir(spark: SparkSession) -> str:
     setting gets a fresh private folder; on a cluster the setting is required
     because executors must all see the same storage.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at storage every executor can reach")
         path = tempfile.mkdtemp(prefix="reelflow-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path
 
 

@@ -15,9 +15,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", app_name="reelflow-tests", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reelflow-test-"))
+    s = build_session("local[4]", app_name="reelflow-tests", shuffle_partitions=8,
+                      checkpoint_dir=tempfile.mkdtemp(prefix="reelflow-test-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
