@@ -20,6 +20,11 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "studio_tiers"))
 
 
+def catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film catalogue written once to the shared folder and read back."""
+    return write_table(spark, catalog(spark, data_dir), "catalog")
+
+
 def write_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder (or ``path``) and read it back.
 

@@ -13,7 +13,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str | None = None, app_name: str = "reelflow",
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Return a session with the settings the jobs rely on.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
@@ -35,6 +36,8 @@ def build_session(master: str | None = None, app_name: str = "reelflow",
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 

@@ -16,7 +16,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", app_name="reelflow-tests", shuffle_partitions=8,
-                      checkpoint_dir=tempfile.mkdtemp(prefix="reelflow-test-"))
+                      checkpoint_dir=tempfile.mkdtemp(prefix="reelflow-test-"),
+                      driver_memory="6g")
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
