@@ -164,3 +164,45 @@ def band_table(spark) -> DataFrame:
     """The five bands with their ranks, as a tiny table for left joins."""
     return spark.createDataFrame([(label, i) for i, (label, _) in enumerate(BANDS, start=1)],
                                  "sentiment_category string, category_rank int")
+
+
+# --------------------------------------------------------------------------- per-film roll-up
+
+MIN_REVIEW_CHARS = 10
+ROLLUP_SCORED_CHARS = 2000
+# (minimum kept reviews, confidence), strongest first
+CONFIDENCE_STEPS = ((20, 1.0), (10, 0.8), (5, 0.6), (2, 0.4), (1, 0.2))
+LABEL_MARGIN = 0.1
+
+
+def confidence(count: Column) -> Column:
+    expr = None
+    for minimum, value in CONFIDENCE_STEPS:
+        expr = F.when(count >= minimum, value) if expr is None else expr.when(count >= minimum, value)
+    return expr.otherwise(0.0)
+
+
+def review_rollup(reviews: DataFrame, film_ids: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per film: kept review count, mean lexicon score, confidence and label.
+
+    A review is kept when its content has at least ``MIN_REVIEW_CHARS``
+    characters; its first ``ROLLUP_SCORED_CHARS`` are scored as given.  Films
+    with no reviews at all are labelled 'No Reviews'.  The per-film aggregate
+    runs after a partial aggregation, so a film with many reviews costs one
+    buffer per task.
+    """
+    rv = reviews.join(film_ids, "movie_id", "left_semi").select(
+        "movie_id", F.substring("content", 1, ROLLUP_SCORED_CHARS).alias("_text"),
+        (F.coalesce(F.length("content"), F.lit(0)) >= MIN_REVIEW_CHARS).alias("_kept"))
+    scored = score_text(rv.where("_kept"), "_text", lexicon, prefix="rr", with_shares=False)
+    kept = scored.groupBy("movie_id").agg(F.count(F.lit(1)).alias("review_count"),
+                                          F.avg("rr_compound").alias("lexicon_mean"))
+    any_review = rv.select("movie_id").distinct().withColumn("_has", F.lit(True))
+    out = film_ids.join(any_review, "movie_id", "left").join(kept, "movie_id", "left")
+    n = F.coalesce(F.col("review_count"), F.lit(0))
+    mean = F.coalesce(F.col("lexicon_mean"), F.lit(0.0))
+    label = (F.when(F.col("_has").isNull(), "No Reviews")
+             .when(mean > LABEL_MARGIN, "Positive").when(mean < -LABEL_MARGIN, "Negative")
+             .otherwise("Mixed"))
+    return out.select("movie_id", n.cast("int").alias("review_count"), mean.alias("lexicon_mean"),
+                      confidence(n).alias("confidence"), label.alias("sentiment_label"))
