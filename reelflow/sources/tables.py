@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelflow.session import is_local_path, local_path
 from reelflow.sources.schemas import TABLES
 
 
@@ -17,7 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read one landed table as a stream of its files, in file order."""
-    return (spark.readStream.schema(TABLES[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(table_path(data_dir, name)))
+    """Read one landed table as a stream of its files, oldest file first.
+
+    A table landed as a folder of files streams that folder; a table landed
+    as one file streams the data folder filtered to that file's name, since a
+    file stream always watches a folder.
+    """
+    reader = (spark.readStream.schema(TABLES[name])
+              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("latestFirst", "false"))
+    path = table_path(data_dir, name)
+    if is_local_path(path) and os.path.isfile(local_path(path)):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
+    return reader.parquet(path)
