@@ -24,6 +24,7 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -312,3 +313,36 @@ def tree_cv(spec: TreeSpec, folded: DataFrame, k: int = N_FOLDS, parallelism: in
 def importances(model, names: list[str]) -> list[tuple[str, float]]:
     vec = model.featureImportances
     return sorted(((names[i], float(vec[i])) for i in range(len(names))), key=lambda t: (-t[1], t[0]))
+
+
+def with_exclusive_prefix_sums(df: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
+    """Add ``{c}_before``: the sum of ``c`` over all rows earlier in ``order`` (a global running sum).
+
+    Sorted rows are checkpointed; each partition computes its local running
+    sums in one Arrow pass, and per-partition totals (one row per partition)
+    give every partition its starting offsets.
+    """
+    sorted_df = df.orderBy(*order).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    totals = sorted_df.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
+    w = Window.orderBy("_pid")
+    offsets = totals.select("_pid", *[(F.sum(f"_t_{c}").over(w) - F.col(f"_t_{c}")).alias(f"_o_{c}")
+                                      for c in columns])
+
+    def local(batches):
+        running = None
+        for pdf in batches:
+            if running is None:
+                running = {c: 0 for c in columns}
+            for c in columns:
+                vals = pdf[c].fillna(0).astype("int64")
+                pdf[f"{c}_before"] = vals.cumsum() - vals + running[c]
+                running[c] += int(vals.sum())
+            yield pdf
+
+    out_schema = StructType(list(sorted_df.schema.fields)
+                            + [StructField(f"{c}_before", LongType(), True) for c in columns])
+    with_local = sorted_df.mapInPandas(local, out_schema)
+    joined = with_local.join(F.broadcast(offsets), "_pid")
+    for c in columns:
+        joined = joined.withColumn(f"{c}_before", F.col(f"{c}_before") + F.col(f"_o_{c}"))
+    return joined.drop("_pid", *[f"_o_{c}" for c in columns])
