@@ -16,7 +16,7 @@ from reelflow.functions.text import clean_review, normalize_title
 from reelflow.operators import catalog as cat
 from reelflow.operators import payloads, search, sentiment
 from reelflow.operators.sentiment import Lexicon
-from reelflow.plans.common import catalog, write_table
+from reelflow.plans.common import CATALOG_SQL, catalog, write_table
 from reelflow.plans.enrichment import LEXICON_SCORES_SQL
 from reelflow.sources.tables import read_table
 
@@ -262,3 +262,58 @@ FROM films f LEFT JOIN agg a USING (movie_id)
 """
 
 REVIEW_ROLLUP_SQL = review_rollup_sql(LEXICON_SCORES_SQL)
+
+
+# --------------------------------------------------------------------------- exports and loose tables
+
+def csv_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the catalogue (lists joined by '|') as header CSV and read it back with declared types."""
+    from reelflow.session import new_output_dir
+    from reelflow.sources import csv
+    flat = catalog(spark, data_dir)
+    for c, t in flat.dtypes:
+        if t.startswith("array"):
+            flat = flat.withColumn(c, F.array_join(c, "|"))
+    path = new_output_dir(spark, "catalog_csv")
+    csv.write_csv(flat, path)
+    return csv.read_csv(spark, path, flat.schema)
+
+
+# Header aliases of loosely named film tables and the canonical column each maps to.
+HEADER_ALIASES = {
+    "Title": "title", "title": "title",
+    "Genre": "genre", "genres": "genre",
+    "Description": "review_text", "description": "review_text",
+    "Revenue (Millions)": "revenue_millions", "revenue": "revenue_millions",
+    "Budget": "budget_millions", "budget": "budget_millions",
+    "Runtime (Minutes)": "runtime_minutes", "runtime": "runtime_minutes",
+    "Rating": "rating", "imdb_score": "rating",
+}
+
+
+def load_loose_table(df: DataFrame) -> DataFrame:
+    """Rename aliased headers, keep the first listed genre, put money in millions, drop rows lacking it."""
+    renamed, seen = [], set()
+    for c in df.columns:
+        target = HEADER_ALIASES.get(c, c)
+        renamed.append(F.col(f"`{c}`").alias(target if target not in seen else c))
+        seen.add(target)
+    out = df.select(*renamed)
+    if "genre" in out.columns:
+        g = cat.primary_genre(F.col("genre"))
+        first = F.trim(F.substring_index(g, ",", 1))
+        out = out.withColumn("genre", F.when(F.col("genre").isNull(), "Unknown").otherwise(first))
+    money = [c for c in ("budget_millions", "revenue_millions") if c in out.columns]
+    if len(money) == 2:
+        out = cat.harmonize_money(out, "budget_millions", "revenue_millions")
+    return out.dropna(subset=money) if money else out
+
+
+def imdb_table_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies export loaded as a loosely named film table."""
+    return load_loose_table(read_table(spark, data_dir, "movies"))
+
+CSV_ROUNDTRIP_SQL = CATALOG_SQL.replace(
+    "SELECT m.id AS movie_id, m.title, m.release_date,", "SELECT * REPLACE (array_to_string(genres, '|') AS genres, "
+    "array_to_string(top_cast, '|') AS top_cast) FROM (SELECT m.id AS movie_id, m.title, m.release_date,", 1
+) + ")"

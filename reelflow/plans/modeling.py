@@ -155,10 +155,13 @@ def _score_row(name: str, scored_test: DataFrame, cv: DataFrame) -> DataFrame:
     return metrics.crossJoin(cvs).select(F.lit(name).alias("model"), "*")
 
 
-def train_models(spark: SparkSession, data_dir: str, learners=MODEL_ORDER, save: bool = True) -> TrainingRun:
+def train_models(spark: SparkSession, data_dir: str, learners=MODEL_ORDER, save: bool = True,
+                 features: FeatureSet | None = None) -> TrainingRun:
     """Fit every available regressor on the training split, score it, pick and save the best."""
     reg = registry_dir(spark, data_dir)
-    fs = build_features(spark, data_dir, save_to=f"{reg}/feature_model" if save else None)
+    fs = features or build_features(spark, data_dir, save_to=f"{reg}/feature_model" if save else None)
+    if features is not None and save:
+        features.model.save(f"{reg}/feature_model")
     matrix = matrix_of(fs)
     split = write_table(spark, models.split_train_test(matrix), "split_matrix")
     train = split.where(F.col("split") == "train").drop("split")
