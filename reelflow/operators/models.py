@@ -8,8 +8,8 @@ fits come from the same single pass: a fold's training statistics are the
 total minus the fold's own.
 
 Tree ensembles are Spark ML estimators.  Row order for contiguous folds and
-the exact-size test split comes from a distributed global index: sort,
-materialize, count rows per partition, and add each partition's offset.
+the exact-size test split comes from a distributed global index
+(``reelflow.operators.ordering``).
 """
 
 from __future__ import annotations
@@ -24,34 +24,16 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+
+from reelflow.operators.ordering import with_exclusive_prefix_sums, with_global_index
 
 SEED = 42
 TEST_FRACTION = 0.2
 N_FOLDS = 5
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
 # --------------------------------------------------------------------------- ordering
 
-def with_global_index(df: DataFrame, order: list[Column], name: str = "_idx") -> DataFrame:
-    """Add a 0-based index following ``order`` over the whole table.
-
-    The sorted table is checkpointed (reliable checkpoint in the shared
-    folder) so that both passes see the same partitions; per-partition row
-    counts (one row per partition) give each partition's offset.
-    """
-    sorted_df = df.orderBy(*order).checkpoint(eager=True)
-    tagged = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id())
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _ROW_BITS)
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, F.col("_off") + local)
-            .drop("_pid", "_mid", "_off"))
-
-
 def split_train_test(matrix: DataFrame, seed: int = SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Add ``split``: exactly ceil(test_fraction * n) rows 'test', the rest 'train'.
 
@@ -314,35 +296,3 @@ def importances(model, names: list[str]) -> list[tuple[str, float]]:
     vec = model.featureImportances
     return sorted(((names[i], float(vec[i])) for i in range(len(names))), key=lambda t: (-t[1], t[0]))
 
-
-def with_exclusive_prefix_sums(df: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
-    """Add ``{c}_before``: the sum of ``c`` over all rows earlier in ``order`` (a global running sum).
-
-    Sorted rows are checkpointed; each partition computes its local running
-    sums in one Arrow pass, and per-partition totals (one row per partition)
-    give every partition its starting offsets.
-    """
-    sorted_df = df.orderBy(*order).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
-    totals = sorted_df.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
-    w = Window.orderBy("_pid")
-    offsets = totals.select("_pid", *[(F.sum(f"_t_{c}").over(w) - F.col(f"_t_{c}")).alias(f"_o_{c}")
-                                      for c in columns])
-
-    def local(batches):
-        running = None
-        for pdf in batches:
-            if running is None:
-                running = {c: 0 for c in columns}
-            for c in columns:
-                vals = pdf[c].fillna(0).astype("int64")
-                pdf[f"{c}_before"] = vals.cumsum() - vals + running[c]
-                running[c] += int(vals.sum())
-            yield pdf
-
-    out_schema = StructType(list(sorted_df.schema.fields)
-                            + [StructField(f"{c}_before", LongType(), True) for c in columns])
-    with_local = sorted_df.mapInPandas(local, out_schema)
-    joined = with_local.join(F.broadcast(offsets), "_pid")
-    for c in columns:
-        joined = joined.withColumn(f"{c}_before", F.col(f"{c}_before") + F.col(f"_o_{c}"))
-    return joined.drop("_pid", *[f"_o_{c}" for c in columns])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.operators.models import with_exclusive_prefix_sums, with_global_index
+from reelflow.operators.ordering import with_exclusive_prefix_sums, with_global_index
 from reelflow.operators.payloads import corpus_rows
 
 REVIEWS_PER_FILM = 3

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from reelflow.operators.ordering import rank_within
 from reelflow.operators.sentiment import band_table
 
 
@@ -92,8 +93,9 @@ def value_counts(catalog: DataFrame, dimensions=("genre", "studio_tier", "direct
         counts = catalog.groupBy(F.col(dim).alias("value")).count().where(F.col("value").isNotNull())
         part = counts.select(F.lit(dim).alias("dimension"), "value", F.col("count").alias("n"))
         parts = part if parts is None else parts.unionByName(part)
-    w = Window.partitionBy("dimension").orderBy(F.col("n").desc(), F.col("value").asc())
-    return parts.withColumn("rank", F.row_number().over(w).cast("int"))
+    # directors and titles grow with the catalogue: rank by a distributed sort
+    return rank_within(parts, "dimension", [F.col("n").desc(), F.col("value").asc()]).select(
+        "dimension", "value", "n", "rank")
 
 
 def genre_revenue(catalog: DataFrame) -> DataFrame:
@@ -268,9 +270,8 @@ def distinct_values(catalog: DataFrame) -> DataFrame:
     g = catalog.select(F.lit("genre").alias("kind"), F.col("genre").alias("value")).where(F.col("value").isNotNull())
     t = catalog.select(F.lit("title").alias("kind"), F.col("title").alias("value")).where(F.col("value").isNotNull())
     d = g.unionByName(t).distinct()
-    # binary string order: compare the UTF-8 bytes
-    w = Window.partitionBy("kind").orderBy(F.encode(F.col("value"), "UTF-8"))
-    return d.withColumn("position", F.row_number().over(w).cast("int"))
+    # strings compare as UTF-8 bytes; titles grow with the catalogue, so rank by a distributed sort
+    return rank_within(d, "kind", [F.col("value").asc()], "position").select("kind", "value", "position")
 
 
 def scatter_points(enriched: DataFrame) -> DataFrame:
