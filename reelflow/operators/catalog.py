@@ -78,7 +78,12 @@ def catalog_columns(movies: DataFrame) -> DataFrame:
 
 
 def passes_money_floor(budget: Column, revenue: Column, floor: int = MONEY_FLOOR_DOLLARS) -> Column:
-    return F.coalesce((budget >= floor) & (revenue >= floor), F.lit(False))
+    """Budget and revenue at least ``floor`` dollars; null fails (a filter drops null).
+
+    Plain comparisons, so the filter reaches the Parquet scan as pushed
+    range predicates.
+    """
+    return (budget >= floor) & (revenue >= floor)
 
 
 def build_catalog(movies: DataFrame, credits: DataFrame, studio_tiers: DataFrame,
@@ -110,7 +115,7 @@ def build_catalog(movies: DataFrame, credits: DataFrame, studio_tiers: DataFrame
 
 def money_floor_audit(movies: DataFrame, floor: int = MONEY_FLOOR_DOLLARS) -> DataFrame:
     """One row: movies rows kept and dropped by the money floor."""
-    keep = passes_money_floor(F.col("budget"), F.col("revenue"), floor)
+    keep = F.coalesce(passes_money_floor(F.col("budget"), F.col("revenue"), floor), F.lit(False))
     return movies.agg(F.count_if(keep).alias("kept"), F.count_if(~keep).alias("dropped"))
 
 
