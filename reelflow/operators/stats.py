@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from reelflow.operators.ordering import rank_within
+from reelflow.operators.ordering import exact_percentiles, rank_within
 from reelflow.operators.sentiment import band_table
 
 
@@ -44,18 +44,26 @@ def table_profile(df: DataFrame) -> DataFrame:
         aggs.append(F.count(c).alias(f"c{i}"))
         if numeric:
             aggs += [F.avg(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}"),
-                     F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
-                     F.percentile(c, [0.25, 0.5, 0.75]).alias(f"q{i}")]
+                     F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
         specs.append((name, pos, field.dataType.simpleString(), numeric))
     wide = df.agg(*aggs)
+    numeric_cols = [name for name, _, _, numeric in specs if numeric]
+    quartiles = {}
+    if numeric_cols:
+        long = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("v"))
+            for c in numeric_cols])).alias("cv")).select("cv.*")
+        q = exact_percentiles(long, ["column_name"], F.col("v"), {"q1": 0.25, "median": 0.5, "q3": 0.75})
+        quartiles = {r["column_name"]: r for r in q.collect()}  # one row per column
     structs = []
     null_d = F.lit(None).cast("double")
     for i, (name, pos, dtype, numeric) in enumerate(specs):
         if numeric:
-            q = F.col(f"q{i}")
+            qr = quartiles.get(name)
+            qv = [F.lit(qr[k] if qr is not None else None).cast("double") for k in ("q1", "median", "q3")]
             has = F.col(f"c{i}") > 0
             vals = [F.when(has, F.col(f"m{i}")), F.col(f"s{i}"), F.when(has, F.col(f"lo{i}")),
-                    F.when(has, q[0]), F.when(has, q[1]), F.when(has, q[2]), F.when(has, F.col(f"hi{i}"))]
+                    F.when(has, qv[0]), F.when(has, qv[1]), F.when(has, qv[2]), F.when(has, F.col(f"hi{i}"))]
         else:
             vals = [null_d] * 7
         names = ["mean", "std", "min", "q1", "median", "q3", "max"]
@@ -122,9 +130,10 @@ def genre_summary(enriched: DataFrame) -> DataFrame:
         F.min("sentiment_score").alias("sentiment_min"), F.max("sentiment_score").alias("sentiment_max"),
         F.count(F.lit(1)).alias("n"),
         F.avg("revenue_millions").alias("revenue_mean"),
-        F.percentile("revenue_millions", 0.5).alias("revenue_median"),
         F.stddev_samp("revenue_millions").alias("revenue_std"),
         F.avg("budget_millions").alias("mean_budget"))
+    g = g.join(exact_percentiles(enriched, ["genre"], F.col("revenue_millions"), {"revenue_median": 0.5}),
+               "genre", "left")
     g = g.withColumn("rank", _rank_over([F.col("_mean").desc_nulls_last(), F.col("genre")]))
     def r(c):
         return F.round(F.col(c), 2).alias(c)
@@ -184,10 +193,8 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
 def genre_boxplot(catalog: DataFrame) -> DataFrame:
     """Revenue quartiles, whiskers and outlier counts per genre, ranked by median."""
     rev = catalog.select("genre", F.col("revenue_millions").alias("v")).where(F.col("v").isNotNull())
-    q = rev.groupBy("genre").agg(F.count(F.lit(1)).alias("n"),
-                                 F.percentile("v", [0.25, 0.5, 0.75]).alias("qs"))
-    q = q.select("genre", "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
-                 F.col("qs")[2].alias("q3"))
+    q = rev.groupBy("genre").agg(F.count(F.lit(1)).alias("n")).join(
+        exact_percentiles(rev, ["genre"], F.col("v"), {"q1": 0.25, "median": 0.5, "q3": 0.75}), "genre")
     fences = q.select("genre", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_f"),
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_f"))
     w = (rev.join(F.broadcast(fences), "genre")
@@ -259,10 +266,13 @@ def sentiment_shares(enriched: DataFrame) -> DataFrame:
     """Mean, median and percent clearly positive (> 0.05) and clearly negative (< -0.05)."""
     s = F.col("sentiment_score")
     n = F.count(F.lit(1))
-    return enriched.agg(
-        n.alias("n"), F.avg(s).alias("mean_score"), F.percentile(s, 0.5).alias("median_score"),
+    median = exact_percentiles(enriched, [], s, {"median_score": 0.5})
+    figures = enriched.agg(
+        n.alias("n"), F.avg(s).alias("mean_score"),
         F.when(n > 0, 100 * F.count_if(s > 0.05) / n).alias("pct_positive"),
         F.when(n > 0, 100 * F.count_if(s < -0.05) / n).alias("pct_negative"))
+    return figures.crossJoin(median.select(F.first("median_score").alias("median_score")).select(
+        "median_score")).select("n", "mean_score", "median_score", "pct_positive", "pct_negative")
 
 
 def distinct_values(catalog: DataFrame) -> DataFrame:
