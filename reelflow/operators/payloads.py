@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelflow.functions import lists
 from reelflow.functions.lookups import bounded_rows, literal_map
 from reelflow.functions.text import shorten
+from reelflow.sources.loose import normalized_corpus
 
 MAX_REVIEW_PAGES = 3
 MAX_LISTING_ENTRIES = 20
@@ -168,14 +169,13 @@ def flatten_listings(listing_pages: DataFrame, genre_map: DataFrame,
 LABELS = ("positive", "negative")
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Column names trimmed and lower-cased, so loosely named exports line up."""
-    return df.toDF(*[c.strip().lower() for c in df.columns])
-
-
 def corpus_rows(corpus: DataFrame) -> DataFrame:
-    """Labelled reviews: text as given, normalized label and 0/1 polarity."""
-    c = normalize_headers(corpus)
+    """Labelled reviews: text as given, normalized label and 0/1 polarity.
+
+    Headers are matched trimmed and lower-cased; a corpus without a
+    'review' column uses its string column of greatest mean length.
+    """
+    c = normalized_corpus(corpus)
     label = F.lower(F.trim(F.col("sentiment")))
     label = F.when(label.isin(*LABELS), label)
     return c.select("review_id", F.col("review").alias("review_text"), label.alias("label"),

@@ -9,6 +9,7 @@ from reelflow.functions.text import preprocess_review, strip_tags
 from reelflow.operators import sentiment, stats
 from reelflow.operators.sentiment import Lexicon
 from reelflow.plans.common import catalog, catalog_table, with_catalog, write_table
+from reelflow.sources.loose import resolve_text_column
 from reelflow.sources.tables import read_table
 
 ENRICHED_COLUMNS = ["movie_id", "title", "genre", "director", "lead_actor", "studio_tier",
@@ -17,9 +18,15 @@ ENRICHED_COLUMNS = ["movie_id", "title", "genre", "director", "lead_actor", "stu
                     "sentiment_category", "category_rank"]
 
 
-def enrich(catalog_df: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Clean each film's review text, score it, and band the score."""
-    scored = sentiment.score_text(catalog_df.withColumn("clean_text", preprocess_review(F.col("review_text"))),
+def enrich(catalog_df: DataFrame, lexicon: Lexicon, text_col: str | None = None) -> DataFrame:
+    """Clean each film's review text, score it, and band the score.
+
+    The text column is ``review_text`` when present, else found by its
+    aliases (``resolve_text_column``).
+    """
+    text_col = text_col or ("review_text" if "review_text" in catalog_df.columns
+                            else resolve_text_column(catalog_df))
+    scored = sentiment.score_text(catalog_df.withColumn("clean_text", preprocess_review(F.col(text_col))),
                                   "clean_text", lexicon, prefix="lx")
     return (scored.withColumnRenamed("lx_compound", "sentiment_score")
             .withColumnRenamed("lx_pos_share", "pos_share")

@@ -85,3 +85,25 @@ def test_linear_model_round_trip(spark):
     fit.save(spark, path)
     again = models.LinearFit.load(spark, path)
     assert again == fit
+
+
+def test_loose_tables_find_their_columns(spark):
+    from reelflow.operators.payloads import corpus_rows
+    from reelflow.operators.business import filter_catalog
+    from reelflow.sources import loose
+    # made-up corpus whose text column is not called 'review'
+    corpus = spark.createDataFrame([(1, "short", "a much longer review text here", " Positive "),
+                                    (2, "tiny", "another long review text", "NEGATIVE")],
+                                   " Review_ID bigint, Tag string, Body string, Sentiment string")
+    rows = corpus_rows(corpus).orderBy("review_id").collect()
+    assert [r["review_text"] for r in rows] == ["a much longer review text here", "another long review text"]
+    assert [r["polarity"] for r in rows] == [1, 0]
+    films = spark.createDataFrame([(1, "A", "Drama", 10.0, "x"), (2, "B", "Action", 50.0, "y")],
+                                  "movie_id bigint, Movie_Title string, genre string, budget_millions double, "
+                                  "overview string")
+    assert loose.resolve_title_column(films) == "Movie_Title"
+    assert loose.resolve_text_column(films) == "overview"
+    assert filter_catalog(films, "All Genres", budget_range=(10, 20)).count() == 1
+    assert filter_catalog(films, "Action").count() == 1
+    money = loose.canonical_money(spark.createDataFrame([("1500000", 2000000)], "gross string, budget bigint"))
+    assert money.select("revenue", "budget").first() == (1500000.0, 2000000.0)
