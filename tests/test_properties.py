@@ -154,3 +154,27 @@ def test_exact_percentiles_by_ranks_equal_the_aggregate(spark):
     whole = exact_percentiles(df, [], F.col("v"), probs, max_group=0).collect()
     want = np.percentile([v for _, v in rows if v is not None and not math.isnan(v)], [10, 25, 50, 95])
     assert np.allclose([whole[0][k] for k in probs], want)
+
+
+def test_details_upsert_is_idempotent_and_never_reverts(spark, sf_dir):
+    from reelflow.operators import payloads
+    landed = payloads.flatten_details(read_table(spark, sf_dir, "movie_details"))
+    current = payloads.upsert_details(None, landed)
+    again = payloads.upsert_details(current, landed)
+    older = landed.join(current.select("movie_id", F.col("fetched_at").alias("_newest")), "movie_id") \
+        .where(F.col("fetched_at") < F.col("_newest")).drop("_newest")
+    reverted = payloads.upsert_details(current, older)
+    want = [tuple(r) for r in current.collect()]
+    for df in (again, reverted):
+        ok, msg = rows_equal([tuple(r) for r in df.collect()], want)
+        assert ok, msg
+    assert current.count() == current.select("movie_id").distinct().count()
+
+
+def test_core_plans_keep_rows_in_the_jvm(spark, small_dir):
+    from reelflow.plans import analytics, enrichment, ingest
+    jobs = [analytics.genre_roi_report, analytics.roi_probability_report, ingest.review_rollup_job,
+            ingest.title_search_job, lambda s, d: enrichment.enriched(s, d)]
+    for job in jobs:
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, plan[:500]
