@@ -73,9 +73,9 @@ class FeatureModel:
     def save(self, path: str) -> None:
         spark = self.records.director.sparkSession
         spark.createDataFrame([(g,) for g in self.genres], "genre string").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{path}/genre_vocabulary")
-        self.records.director.write.mode("overwrite").parquet(f"{path}/director_records")
-        self.records.lead_actor.write.mode("overwrite").parquet(f"{path}/lead_actor_records")
+            .write.parquet(f"{path}/genre_vocabulary")
+        self.records.director.write.parquet(f"{path}/director_records")
+        self.records.lead_actor.write.parquet(f"{path}/lead_actor_records")
 
     @classmethod
     def load(cls, spark, path: str) -> "FeatureModel":

@@ -167,7 +167,7 @@ class LinearFit:
 
     def save(self, spark, path: str) -> None:
         doc = json.dumps({"intercept": self.intercept, "coefficients": self.coefficients, "names": self.names})
-        spark.createDataFrame([(doc,)], "model string").coalesce(1).write.mode("overwrite").text(path)
+        spark.createDataFrame([(doc,)], "model string").coalesce(1).write.text(path)
 
     @classmethod
     def load(cls, spark, path: str) -> "LinearFit":

@@ -26,13 +26,15 @@ def catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet under the shared folder (or ``path``) and read it back.
+    """Write ``df`` as Parquet to a new folder under the shared folder (or to ``path``) and read it back.
+
+    The target must not exist yet: nothing already stored is replaced.
 
     Reading the written table back cuts the lineage, so later stages and a
     retried task start from stored data instead of recomputing the plan.
     """
     target = path or new_output_dir(spark, name)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     log.info("wrote %s to %s", name, target)
     return spark.read.parquet(target)
 

@@ -12,6 +12,7 @@ import hashlib
 import json
 import logging
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -68,15 +69,15 @@ def matrix_of(fs: FeatureSet) -> DataFrame:
 
 def feature_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features for every enriched film; the fitted vocabulary and lookups are saved."""
-    fs = build_features(spark, data_dir, save_to=f"{shared_dir(spark).rstrip('/')}/feature_model")
+    fs = build_features(spark, data_dir, save_to=new_output_dir(spark, "feature_model"))
     return fs.features
 
 
 def genre_onehot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary-genre dummies with the first level dropped; the vocabulary is saved."""
     rows, kept, dropped = feat.primary_genre_onehot(catalog_table(spark, data_dir))
-    spark.createDataFrame([(g,) for g in kept], "genre string").coalesce(1).write.mode("overwrite") \
-        .parquet(f"{shared_dir(spark).rstrip('/')}/genre_onehot_vocabulary")
+    spark.createDataFrame([(g,) for g in kept], "genre string").coalesce(1).write \
+        .parquet(new_output_dir(spark, "genre_onehot_vocabulary"))
     return rows
 
 
@@ -128,11 +129,30 @@ def cross_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- training run
 
-def registry_dir(spark: SparkSession, data_dir: str) -> str:
+def registry_root(spark: SparkSession, data_dir: str) -> str:
+    """The model registry of one input folder: one sub-folder per training run, plus a run log."""
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{shared_dir(spark).rstrip('/')}/model_registry/{key}"
 
 
+def new_run_dir(spark: SparkSession, data_dir: str) -> str:
+    return f"{registry_root(spark, data_dir)}/run-{uuid.uuid4().hex[:12]}"
+
+
+def registry_dir(spark: SparkSession, data_dir: str) -> str | None:
+    """The newest completed training run's folder, or None.
+
+    Runs are only ever added: a run is listed in the append-only run log
+    after all its files are written, so a run cut short is never picked.
+    """
+    try:
+        log_df = spark.read.parquet(f"{registry_root(spark, data_dir)}/runs")
+    except Exception:  # no run logged yet
+        return None
+    newest = log_df.orderBy(F.col("finished_at").desc(), F.col("path").desc()).first()
+    return newest["path"] if newest else None
+
+
 @dataclass
 class TrainingRun:
     names: list[str]
@@ -141,6 +161,7 @@ class TrainingRun:
     comparison: DataFrame | None = None
     best: str = "linear_regression"
     skipped: list[str] = field(default_factory=list)
+    path: str | None = None
 
     def predict(self, model_name: str, df: DataFrame) -> DataFrame:
         m = self.fitted[model_name]
@@ -158,7 +179,7 @@ def _score_row(name: str, scored_test: DataFrame, cv: DataFrame) -> DataFrame:
 def train_models(spark: SparkSession, data_dir: str, learners=MODEL_ORDER, save: bool = True,
                  features: FeatureSet | None = None) -> TrainingRun:
     """Fit every available regressor on the training split, score it, pick and save the best."""
-    reg = registry_dir(spark, data_dir)
+    reg = new_run_dir(spark, data_dir)
     fs = features or build_features(spark, data_dir, save_to=f"{reg}/feature_model" if save else None)
     if features is not None and save:
         features.model.save(f"{reg}/feature_model")
@@ -167,7 +188,7 @@ def train_models(spark: SparkSession, data_dir: str, learners=MODEL_ORDER, save:
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     folded = write_table(spark, models.contiguous_folds(train), "cv_folds")
-    run = TrainingRun(fs.names, fs.model.genres)
+    run = TrainingRun(fs.names, fs.model.genres, path=reg if save else None)
     rows = []
     for name in learners:
         if name == "linear_regression":
@@ -199,6 +220,8 @@ def train_models(spark: SparkSession, data_dir: str, learners=MODEL_ORDER, save:
         "is_best boolean")
     if save:
         save_run(spark, run, reg, split)
+        spark.createDataFrame([(reg,)], "path string").select("path", F.current_timestamp().alias("finished_at")) \
+            .write.mode("append").parquet(f"{registry_root(spark, data_dir)}/runs")
     return run
 
 
@@ -206,21 +229,21 @@ def save_run(spark: SparkSession, run: TrainingRun, reg: str, split: DataFrame)
     for name, m in run.fitted.items():
         _save_model(spark, name, m, f"{reg}/models/{name}")
     _save_model(spark, run.best, run.fitted[run.best], f"{reg}/models/best")
-    run.comparison.coalesce(1).write.mode("overwrite").parquet(f"{reg}/comparison")
-    split.write.mode("overwrite").parquet(f"{reg}/split")
+    run.comparison.coalesce(1).write.parquet(f"{reg}/comparison")
+    split.write.parquet(f"{reg}/split")
     counts = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     summary = {"best": run.best, "train_rows": counts.get("train", 0), "test_rows": counts.get("test", 0),
                "features": run.names, "genres": run.genres, "skipped": run.skipped,
                "models": list(run.fitted)}
     spark.createDataFrame([(json.dumps(summary),)], "summary string").coalesce(1) \
-        .write.mode("overwrite").text(f"{reg}/summary")
+        .write.text(f"{reg}/summary")
 
 
 def _save_model(spark: SparkSession, name: str, m, path: str) -> None:
     if isinstance(m, models.LinearFit):
         m.save(spark, path)
     else:
-        m.write().overwrite().save(path)
+        m.write().save(path)
 
 
 def load_model(spark: SparkSession, name: str, path: str):
@@ -232,11 +255,11 @@ def load_model(spark: SparkSession, name: str, path: str):
 def load_run(spark: SparkSession, data_dir: str) -> TrainingRun | None:
     """The stored training run for ``data_dir``, or None when there is none yet."""
     reg = registry_dir(spark, data_dir)
-    try:
-        summary = json.loads(spark.read.text(f"{reg}/summary").first()["value"])
-    except Exception:  # no stored run yet
+    if reg is None:
         return None
-    run = TrainingRun(summary["features"], summary["genres"], skipped=summary["skipped"], best=summary["best"])
+    summary = json.loads(spark.read.text(f"{reg}/summary").first()["value"])
+    run = TrainingRun(summary["features"], summary["genres"], skipped=summary["skipped"], best=summary["best"],
+                      path=reg)
     for name in summary["models"]:
         run.fitted[name] = load_model(spark, name, f"{reg}/models/{name}")
     run.comparison = spark.read.parquet(f"{reg}/comparison")
@@ -295,8 +318,7 @@ def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every trained model to storage, load it back, and compare predictions on all rows."""
     run = current_run(spark, data_dir)
-    reg = registry_dir(spark, data_dir)
-    matrix = spark.read.parquet(f"{reg}/split").drop("split")
+    matrix = spark.read.parquet(f"{run.path}/split").drop("split")
     rank = {run.best: 1}
     for name in LOAD_ORDER:
         if name in run.fitted and name not in rank:
@@ -319,8 +341,7 @@ def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best model's predictions for every test film, ranked by actual revenue; written once."""
     run = current_run(spark, data_dir)
-    reg = registry_dir(spark, data_dir)
-    test = spark.read.parquet(f"{reg}/split").where(F.col("split") == "test").drop("split")
+    test = spark.read.parquet(f"{run.path}/split").where(F.col("split") == "test").drop("split")
     films = catalog_table(spark, data_dir).select("movie_id", "title", "genre", "budget_millions")
     scored = run.predict(run.best, test)
     return write_table(spark, holdout_report(scored, films), "holdout_predictions")

@@ -10,7 +10,7 @@ from reelflow.operators import reviews
 from reelflow.operators.sentiment import Lexicon
 from reelflow.plans.common import catalog_table, write_table
 from reelflow.plans.enrichment import ENRICHED_COLUMNS, enrich
-from reelflow.plans.modeling import FeatureSet, holdout_report, registry_dir, train_models
+from reelflow.plans.modeling import FeatureSet, holdout_report, train_models
 from reelflow.plans.reviews import films_with_rating
 from reelflow.sources.tables import read_table
 
@@ -38,8 +38,7 @@ def batch_revenue_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table = write_table(spark, model.transform(scored).select(*feat.FEATURE_COLUMNS), "features_run")
     fs = FeatureSet(model, table, feat.feature_names(model.genres))
     run = train_models(spark, data_dir, features=fs)
-    reg = registry_dir(spark, data_dir)
-    test = spark.read.parquet(f"{reg}/split").where(F.col("split") == "test").drop("split")
+    test = spark.read.parquet(f"{run.path}/split").where(F.col("split") == "test").drop("split")
     predictions = write_table(spark, holdout_report(run.predict(run.best, test),
                                                     cat_df.select("movie_id", "title", "genre", "budget_millions")),
                               "predictions_run")

@@ -19,7 +19,7 @@ FALLBACK_CHARSET = "ISO-8859-1"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("encoding", "UTF-8").csv(path)
+    df.write.options(**CSV_OPTIONS).option("encoding", "UTF-8").csv(path)
 
 
 def detect_charset(spark: SparkSession, path: str) -> str:
