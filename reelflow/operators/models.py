@@ -25,7 +25,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelflow.operators.ordering import with_exclusive_prefix_sums, with_global_index
+from reelflow.operators.ordering import with_global_index
 
 SEED = 42
 TEST_FRACTION = 0.2

@@ -4,7 +4,7 @@ Reading with a declared schema avoids an inference pass over the data and
 pins the types every job relies on; nested payloads get their full structure.
 """
 
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 
@@ -84,5 +84,3 @@ TABLES = {
     "title_queries": TITLE_QUERIES, "genre_map": GENRE_MAP, "lexicon": LEXICON,
     "studio_tiers": STUDIO_TIERS,
 }
-
-__all__ = ["TABLES", "BooleanType"]
