@@ -178,3 +178,36 @@ def test_core_plans_keep_rows_in_the_jvm(spark, small_dir):
     for job in jobs:
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan, plan[:500]
+
+
+def _land_in_two_parts(spark, sf_dir, table, order_col):
+    """Copy a table into a new landing folder as two files: newest rows first, older rows later."""
+    rows = read_table(spark, sf_dir, table)
+    landing = tempfile.mkdtemp(prefix="landing-", dir=os.environ.get("TMPDIR", "/tmp"))
+    target = os.path.join(landing, f"{table}.parquet")
+    split = rows.withColumn("_b", F.ntile(2).over(Window.orderBy(F.col(order_col).desc())))
+    return landing, target, split
+
+
+@pytest.mark.parametrize("table,order_col", [("score_requests", "received_at"), ("listing_pages", "fetched_at")])
+def test_streams_resume_and_equal_batch(spark, sf_dir, table, order_col):
+    landing, target, split = _land_in_two_parts(spark, sf_dir, table, order_col)
+    read_table(spark, sf_dir, "genre_map").write.parquet(os.path.join(landing, "genre_map.parquet"))
+    # the first file also repeats some of the later rows, as retried deliveries do
+    first = split.where(F.col("_b") == 1).unionByName(split.where(F.col("_b") == 2).limit(5)).drop("_b")
+    first.coalesce(1).write.mode("append").parquet(target)
+    run = streams.StreamRun(os.path.join(landing, "ck"), os.path.join(landing, "sink"))
+    if table == "score_requests":
+        streams.stream_requests(spark, landing, run)
+    else:
+        streams.stream_listings(spark, landing, run)
+    split.where(F.col("_b") == 2).drop("_b").coalesce(1).write.mode("append").parquet(target)
+    if table == "score_requests":
+        got = streams.request_stream_validate_job(spark, landing, run)
+        from reelflow.plans.scoring import request_validation_job
+        want = request_validation_job(spark, landing)
+    else:
+        got = streams.listing_stream_latest_job(spark, landing, run)
+        want = streams.newest_fetch_rows(ingest.listings(spark, landing), streams.PAGE_KEY)
+    ok, msg = rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.select(*got.columns).collect()])
+    assert ok, msg
