@@ -189,20 +189,26 @@ def train_models(spark: SparkSession, data_dir: str, learners=MODEL_ORDER, save:
     test = split.where(F.col("split") == "test").drop("split")
     folded = write_table(spark, models.contiguous_folds(train), "cv_folds")
     run = TrainingRun(fs.names, fs.model.genres, path=reg if save else None)
-    rows = []
-    for name in learners:
+
+    def fit_and_score(name):
         if name == "linear_regression":
-            fit = models.LinearFit.fit(train, fs.names)
-            cv = models.ols_cv(folded, len(fs.names))
-        elif name in TREE_SPECS:
-            with ThreadPoolExecutor(max_workers=2) as pool:
-                fit_f = pool.submit(models.fit_tree, TREE_SPECS[name], train)
-                cv_f = pool.submit(models.tree_cv, TREE_SPECS[name], folded)
-                fit, cv = fit_f.result(), cv_f.result()
-        else:
+            return models.LinearFit.fit(train, fs.names), models.ols_cv(folded, len(fs.names))
+        with ThreadPoolExecutor(max_workers=2) as inner:
+            fit_f = inner.submit(models.fit_tree, TREE_SPECS[name], train)
+            cv_f = inner.submit(models.tree_cv, TREE_SPECS[name], folded)
+            return fit_f.result(), cv_f.result()
+
+    available = [n for n in learners if n == "linear_regression" or n in TREE_SPECS]
+    for name in learners:
+        if name not in available:
             log.warning("learner %s is not available; skipped", name)
             run.skipped.append(name)
-            continue
+    # the learners are independent: their Spark jobs run side by side
+    with ThreadPoolExecutor(max_workers=max(1, len(available))) as pool:
+        results = dict(zip(available, pool.map(fit_and_score, available)))
+    rows = []
+    for name in available:
+        fit, cv = results[name]
         run.fitted[name] = fit
         rows.append(_score_row(name, run.predict(name, test), cv))
     table = rows[0]
