@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelflow.operators import models, reviews, sentiment
+from reelflow.operators.ordering import with_exclusive_prefix_sums
 from reelflow.operators.sentiment import Lexicon
 from reelflow.sources import csv
 from reelflow.sources.tables import read_table
@@ -79,7 +80,7 @@ def test_prefix_sums_against_brute_force(spark):
     rows = [(i, (i * 7) % 4, (i * 3) % 5) for i in range(50)]
     df = spark.createDataFrame(rows, "k bigint, a int, b int").repartition(6)
     out = {r["k"]: (r["a_before"], r["b_before"])
-           for r in models.with_exclusive_prefix_sums(df, [F.col("k")], ["a", "b"]).collect()}
+           for r in with_exclusive_prefix_sums(df, [F.col("k")], ["a", "b"]).collect()}
     run_a = run_b = 0
     for k, a, b in rows:
         assert out[k] == (run_a, run_b)
