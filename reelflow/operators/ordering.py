@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from reelflow.session import shared_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -23,6 +25,7 @@ def with_global_index(df: DataFrame, order: list[Column], name: str = "_idx") ->
     folder) so that both passes see the same partitions; per-partition row
     counts (one row per partition) give each partition's offset.
     """
+    shared_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).checkpoint(eager=True)
     tagged = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id())
@@ -41,6 +44,7 @@ def with_exclusive_prefix_sums(df: DataFrame, order: list[Column], columns: list
     sums in one Arrow pass, and per-partition totals (one row per partition)
     give every partition its starting offsets.
     """
+    shared_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
     totals = sorted_df.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
     w = Window.orderBy("_pid")
