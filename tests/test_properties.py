@@ -212,3 +212,17 @@ def test_streams_resume_and_equal_batch(spark, sf_dir, table, order_col):
         want = streams.newest_fetch_rows(ingest.listings(spark, landing), streams.PAGE_KEY)
     ok, msg = rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.select(*got.columns).collect()])
     assert ok, msg
+
+
+def test_review_rollup_stream_resumes_and_equals_batch(spark, sf_dir):
+    landing, target, split = _land_in_two_parts(spark, sf_dir, "review_pages", "fetched_at")
+    for table in ("movies", "lexicon"):
+        read_table(spark, sf_dir, table).write.parquet(os.path.join(landing, f"{table}.parquet"))
+    split.where(F.col("_b") == 1).drop("_b").coalesce(1).write.mode("append").parquet(target)
+    run = streams.StreamRun(os.path.join(landing, "ck"), os.path.join(landing, "sink"))
+    streams.stream_review_rollup(spark, landing, run)
+    split.where(F.col("_b") == 2).drop("_b").coalesce(1).write.mode("append").parquet(target)
+    got = streams.review_stream_rollup_job(spark, landing, run)
+    want = ingest.review_rollup_job(spark, sf_dir)
+    ok, msg = rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    assert ok, msg
