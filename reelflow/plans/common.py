@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelflow.operators import catalog as cat
-from reelflow.session import new_output_dir
-from reelflow.sources.tables import read_table
+from reelflow.session import new_output_dir, shared_dir
+from reelflow.sources.tables import read_table, table_path
 
 log = logging.getLogger("reelflow")
 
@@ -20,9 +24,51 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "studio_tiers"))
 
 
-def catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The film catalogue written once to the shared folder and read back."""
-    return write_table(spark, catalog(spark, data_dir), "catalog")
+CATALOG_INPUTS = ("movies", "credits", "studio_tiers")
+
+
+def catalog_table(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
+    """The film catalogue as a stored table: built and written once per version of its inputs."""
+    return registered_table(spark, data_dir, "catalog", CATALOG_INPUTS, lambda: catalog(spark, data_dir),
+                            rebuild)
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, tables) -> str:
+    """A digest of the input tables' files (path, length, modification time), one small job per table.
+
+    File metadata only: the binary-file source does not read file contents
+    unless they are selected, and the digest is aggregated in Spark.
+    """
+    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
+    for t in tables:
+        files = spark.read.format("binaryFile").load(table_path(data_dir, t))
+        row = files.agg(F.count(F.lit(1)).alias("n"),
+                        F.sum(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+        parts.append(f"{t}:{row['n']}:{row['h']}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def registered_table(spark: SparkSession, data_dir: str, name: str, inputs, build: Callable[[], DataFrame],
+                     rebuild: bool = False) -> DataFrame:
+    """A derived table stored once per version of its inputs and reused by later jobs.
+
+    The table is written to a new folder and then logged in an append-only
+    registry; a job finds it there by the inputs' fingerprint.  Nothing is
+    overwritten: ``rebuild`` writes and logs a fresh copy.
+    """
+    key = f"{name}-{input_fingerprint(spark, data_dir, inputs)}"
+    registry = f"{shared_dir(spark).rstrip('/')}/table_registry"
+    if not rebuild:
+        try:
+            hit = spark.read.parquet(registry).where(F.col("key") == key).orderBy(F.col("path").desc()).first()
+        except Exception:  # nothing registered yet
+            hit = None
+        if hit is not None:
+            return spark.read.parquet(hit["path"])
+    target = new_output_dir(spark, name)
+    table = write_table(spark, build(), name, target)
+    spark.createDataFrame([(key, target)], "key string, path string").write.mode("append").parquet(registry)
+    return table
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:

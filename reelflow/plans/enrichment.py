@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelflow.functions.text import preprocess_review, strip_tags
 from reelflow.operators import sentiment, stats
 from reelflow.operators.sentiment import Lexicon
-from reelflow.plans.common import catalog, catalog_table, with_catalog, write_table
+from reelflow.plans.common import catalog, catalog_table, registered_table, with_catalog
 from reelflow.sources.loose import resolve_text_column
 from reelflow.sources.tables import read_table
 
@@ -46,20 +46,24 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_catalog(spark, data_dir).select(*ENRICHED_COLUMNS)
 
 
-def enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched catalogue written once to the shared folder and read back.
+ENRICHED_INPUTS = ("movies", "credits", "studio_tiers", "lexicon")
 
-    Statistics that read the catalogue more than once (bounds, then bins;
-    quartiles, then whiskers) then scan stored Parquet instead of parsing and
-    scoring every film again for each use, and a lost executor re-reads
-    stored data instead of recomputing the lineage.
+
+def enriched_table(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
+    """The enriched catalogue as a stored table, written once per version of its inputs.
+
+    Statistics read the stored table instead of parsing and scoring every
+    film again, those that read it twice (bounds, then bins; quartiles,
+    then whiskers) scan Parquet twice instead of recomputing, and a lost
+    executor re-reads stored data instead of recomputing the lineage.
     """
-    return write_table(spark, enriched(spark, data_dir), "enriched_catalog")
+    return registered_table(spark, data_dir, "enriched_catalog", ENRICHED_INPUTS,
+                            lambda: enriched(spark, data_dir), rebuild)
 
 
 def sentiment_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and band every catalogue film's review text; write the enriched catalogue."""
-    return enriched_table(spark, data_dir)
+    return enriched_table(spark, data_dir, rebuild=True)
 
 
 def lexicon_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from reelflow.functions.text import clean_review, normalize_title
 from reelflow.operators import catalog as cat
 from reelflow.operators import payloads, search, sentiment
 from reelflow.operators.sentiment import Lexicon
-from reelflow.plans.common import CATALOG_SQL, catalog, write_table
+from reelflow.plans.common import CATALOG_SQL, catalog, catalog_table, write_table
 from reelflow.plans.enrichment import LEXICON_SCORES_SQL
 from reelflow.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def catalog_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = read_table(spark, data_dir, "movies")
     audit = cat.money_floor_audit(movies).first()
     log.info("money floor: kept %s movies rows, dropped %s", audit["kept"], audit["dropped"])
-    return write_table(spark, catalog(spark, data_dir), "catalog")
+    return catalog_table(spark, data_dir, rebuild=True)
 
 
 def money_harmonize_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import features as feat
 from reelflow.operators import models
-from reelflow.plans.common import catalog_table, write_table
-from reelflow.plans.enrichment import enriched_catalog
+from reelflow.plans.common import catalog_table, registered_table, write_table
+from reelflow.plans.enrichment import ENRICHED_INPUTS, enriched_catalog
 from reelflow.session import new_output_dir, shared_dir
 
 log = logging.getLogger("reelflow")
@@ -42,8 +42,9 @@ TREE_LOADERS = {"random_forest": RandomForestRegressionModel, "gradient_boosting
 # --------------------------------------------------------------------------- features
 
 def scored_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every catalogue column plus sentiment scores, written once and read back."""
-    return write_table(spark, enriched_catalog(spark, data_dir), "scored_catalog")
+    """Every catalogue column plus sentiment scores, stored once per version of its inputs."""
+    return registered_table(spark, data_dir, "scored_catalog", ENRICHED_INPUTS,
+                            lambda: enriched_catalog(spark, data_dir))
 
 
 @dataclass
