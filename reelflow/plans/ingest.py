@@ -18,6 +18,7 @@ from reelflow.operators import payloads, search, sentiment
 from reelflow.operators.sentiment import Lexicon
 from reelflow.plans.common import CATALOG_SQL, catalog, catalog_table, write_table
 from reelflow.plans.enrichment import LEXICON_SCORES_SQL
+from reelflow.sources.loose import canonical_money
 from reelflow.sources.tables import read_table
 
 log = logging.getLogger("reelflow")
@@ -32,9 +33,14 @@ def catalog_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def money_harmonize_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Budget and revenue in millions, each divided only if it looks like whole dollars."""
-    movies = read_table(spark, data_dir, "movies").select(F.col("id").alias("movie_id"), "budget", "revenue")
-    return cat.harmonize_money(movies).select("movie_id", "budget_millions", "revenue_millions")
+    """Budget and revenue in millions, each divided only if it looks like whole dollars.
+
+    Revenue and budget are taken from their first present alias, so exports
+    naming revenue ``gross`` or ``Revenue (Millions)`` harmonize the same way.
+    """
+    movies = canonical_money(read_table(spark, data_dir, "movies"))
+    return cat.harmonize_money(movies.select(F.col("id").alias("movie_id"), "budget", "revenue")).select(
+        "movie_id", "budget_millions", "revenue_millions")
 
 
 def primary_genre_job(spark: SparkSession, data_dir: str) -> DataFrame:
