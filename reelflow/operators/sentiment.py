@@ -85,11 +85,16 @@ def score_text(df: DataFrame, text_col: str, lexicon: Lexicon, prefix: str = "lx
     negators = literal_array(lexicon.negators)
     text = F.coalesce(F.col(text_col), F.lit(""))
 
-    out = df.withColumn(t("toks"), F.filter(F.split(text, WS_CLASS + "+"), lambda x: x != ""))
+    bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(MAX_BANGS))
+    # dependent steps are separate projections (each array is built once);
+    # independent columns of a step are added together
+    out = df.withColumns({
+        t("toks"): F.filter(F.split(text, WS_CLASS + "+"), lambda x: x != ""),
+        t("has_lower"): text != F.upper(text),
+        t("ep"): bangs * BANG})
     out = out.withColumn(t("strip"), F.transform(F.col(t("toks")), lambda x: F.when(
         F.regexp_replace(x, PUNCT_EDGES, "") == "", x).otherwise(F.regexp_replace(x, PUNCT_EDGES, ""))))
-    out = (out.withColumn(t("low"), F.transform(F.col(t("strip")), lambda x: F.lower(x)))
-           .withColumn(t("has_lower"), text != F.upper(text)))
+    out = out.withColumn(t("low"), F.transform(F.col(t("strip")), lambda x: F.lower(x)))
     out = out.withColumn(t("but"), F.array_position(F.col(t("low")), "but"))
 
     low, strip = F.col(t("low")), F.col(t("strip"))
@@ -113,25 +118,24 @@ def score_text(df: DataFrame, text_col: str, lexicon: Lexicon, prefix: str = "lx
 
     out = out.withColumn(t("v"), F.transform(low, valence))
     v = F.col(t("v"))
-    s = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
-    bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(MAX_BANGS))
-    out = out.withColumn(t("s"), s).withColumn(t("ep"), bangs * BANG)
+    sums = {t("s"): F.aggregate(v, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))}
+    if with_shares:
+        sums[t("pos")] = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + F.when(x > 0, x + 1).otherwise(F.lit(0.0)))
+        sums[t("neg")] = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + F.when(x < 0, -x + 1).otherwise(F.lit(0.0)))
+        sums[t("neu")] = F.size(F.filter(v, lambda x: x.isNull() | (x == 0))).cast("double")
+    out = out.withColumns(sums)
     s, ep = F.col(t("s")), F.col(t("ep"))
     s2 = F.when(s > 0, s + ep).when(s < 0, s - ep).otherwise(F.lit(0.0))
-    out = out.withColumn(f"{prefix}_compound", F.bround(s2 / F.sqrt(s2 * s2 + ALPHA), 4))
+    results = {f"{prefix}_compound": F.bround(s2 / F.sqrt(s2 * s2 + ALPHA), 4)}
     if with_shares:
-        pos = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + F.when(x > 0, x + 1).otherwise(F.lit(0.0)))
-        neg = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + F.when(x < 0, -x + 1).otherwise(F.lit(0.0)))
-        neu = F.size(F.filter(v, lambda x: x.isNull() | (x == 0)))
-        out = (out.withColumn(t("pos"), pos).withColumn(t("neg"), neg)
-               .withColumn(t("neu"), neu.cast("double")))
         p, n, u = F.col(t("pos")), F.col(t("neg")), F.col(t("neu"))
         p2 = F.when(p > n, p + ep).otherwise(p)
         n2 = F.when(n > p, n + ep).otherwise(n)
         total = p2 + n2 + u
-        out = (out.withColumn(f"{prefix}_pos_share", F.when(total > 0, F.bround(p2 / total, 3)).otherwise(0.0))
-               .withColumn(f"{prefix}_neg_share", F.when(total > 0, F.bround(n2 / total, 3)).otherwise(0.0))
-               .withColumn(f"{prefix}_neu_share", F.when(total > 0, F.bround(u / total, 3)).otherwise(1.0)))
+        results[f"{prefix}_pos_share"] = F.when(total > 0, F.bround(p2 / total, 3)).otherwise(0.0)
+        results[f"{prefix}_neg_share"] = F.when(total > 0, F.bround(n2 / total, 3)).otherwise(0.0)
+        results[f"{prefix}_neu_share"] = F.when(total > 0, F.bround(u / total, 3)).otherwise(1.0)
+    out = out.withColumns(results)
     return out.drop(*[c for c in out.columns if c.startswith(f"_{prefix}_")])
 
 
