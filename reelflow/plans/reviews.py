@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import catalog as cat
 from reelflow.operators import classifier, reviews, synthetic
-from reelflow.plans.common import catalog_table, write_table
-from reelflow.plans.enrichment import enriched_table
+from reelflow.plans.common import catalog_table, registered_table, write_table
+from reelflow.plans.enrichment import ENRICHED_INPUTS, enriched_table
 from reelflow.sources.tables import read_table
 
 
@@ -36,15 +36,20 @@ def review_from_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.reviews_from_overview(films)
 
 
-def scored_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = classifier.train_classifier(read_table(spark, data_dir, "review_corpus"))
-    films = enriched_table(spark, data_dir)
-    return write_table(spark, classifier.model_scores(films, "clean_text", model), "model_scored_catalog")
+MODEL_SCORED_INPUTS = ENRICHED_INPUTS + ("review_corpus",)
+
+
+def scored_by_model(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
+    """The enriched catalogue with classifier scores, stored once per version of its inputs."""
+    def build():
+        model = classifier.train_classifier(read_table(spark, data_dir, "review_corpus"))
+        return classifier.model_scores(enriched_table(spark, data_dir), "clean_text", model)
+    return registered_table(spark, data_dir, "model_scored_catalog", MODEL_SCORED_INPUTS, build, rebuild)
 
 
 def model_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each catalogue film's review text scored by the corpus-trained classifier."""
-    return scored_by_model(spark, data_dir).select("movie_id", "title", "genre", "model_score")
+    """Each catalogue film's review text scored by the corpus-trained classifier (trained afresh)."""
+    return scored_by_model(spark, data_dir, rebuild=True).select("movie_id", "title", "genre", "model_score")
 
 
 def engine_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
