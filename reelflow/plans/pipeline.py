@@ -29,7 +29,7 @@ def attach_review_text(spark: SparkSession, data_dir: str, catalog_df: DataFrame
 
 
 def batch_revenue_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every batch step and list the tables written, with their row counts."""
+    """Run every batch step; list the tables written with row counts, the best model and skipped learners."""
     cat_df = catalog_table(spark, data_dir)
     with_text = write_table(spark, attach_review_text(spark, data_dir, cat_df), "catalog_with_reviews")
     lex = Lexicon.from_table(read_table(spark, data_dir, "lexicon"))
@@ -46,5 +46,6 @@ def batch_revenue_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = [("catalog", cat_df), ("catalog_with_reviews", with_text), ("enriched_catalog", enriched_out),
              ("features", table), ("model_comparison", run.comparison), ("predictions", predictions)]
     rows = [(i + 1, name, df.count()) for i, (name, df) in enumerate(steps)]
-    return spark.createDataFrame([(i, n, c, run.best) for i, n, c in rows],
-                                 "step int, output string, rows bigint, best_model string")
+    skipped = ",".join(run.skipped)
+    return spark.createDataFrame([(i, n, c, run.best, skipped) for i, n, c in rows],
+                                 "step int, output string, rows bigint, best_model string, skipped string")

@@ -107,3 +107,19 @@ def test_loose_tables_find_their_columns(spark):
     assert filter_catalog(films, "Action").count() == 1
     money = loose.canonical_money(spark.createDataFrame([("1500000", 2000000)], "gross string, budget bigint"))
     assert money.select("revenue", "budget").first() == (1500000.0, 2000000.0)
+
+
+def test_feature_model_round_trip(spark, small_dir):
+    from reelflow.operators.features import FEATURE_COLUMNS, FeatureModel
+    from reelflow.plans import modeling
+    from tests.compare import rows_equal
+    films = modeling.scored_catalog_table(spark, small_dir)
+    model = FeatureModel.fit(films)
+    path = os.path.join(tempfile.mkdtemp(prefix="features-", dir=os.environ.get("TMPDIR", "/tmp")), "fm")
+    model.save(path)
+    again = FeatureModel.load(spark, path)
+    assert again.genres == model.genres
+    a = [tuple(r) for r in model.transform(films).select(*FEATURE_COLUMNS).collect()]
+    b = [tuple(r) for r in again.transform(films).select(*FEATURE_COLUMNS).collect()]
+    ok, msg = rows_equal(a, b)
+    assert ok, msg
