@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators import catalog as cat
-from reelflow.session import new_output_dir, shared_dir
+from reelflow.session import code_fingerprint, new_output_dir, shared_dir
 from reelflow.sources.tables import read_table, table_path
 
 log = logging.getLogger("reelflow")
@@ -34,12 +34,12 @@ def catalog_table(spark: SparkSession, data_dir: str, rebuild: bool = False) ->
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables) -> str:
-    """A digest of the input tables' files (path, length, modification time), one small job per table.
+    """A digest of the code and of the input tables' files (path, length, modification time).
 
     File metadata only: the binary-file source does not read file contents
     unless they are selected, and the digest is aggregated in Spark.
     """
-    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
+    parts = [code_fingerprint(), os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
     for t in tables:
         files = spark.read.format("binaryFile").load(table_path(data_dir, t))
         row = files.agg(F.count(F.lit(1)).alias("n"),

@@ -24,7 +24,7 @@ from reelflow.operators import features as feat
 from reelflow.operators import models
 from reelflow.plans.common import catalog_table, registered_table, write_table
 from reelflow.plans.enrichment import ENRICHED_INPUTS, enriched_catalog
-from reelflow.session import new_output_dir, shared_dir
+from reelflow.session import code_fingerprint, new_output_dir, shared_dir
 
 log = logging.getLogger("reelflow")
 
@@ -131,8 +131,8 @@ def cross_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- training run
 
 def registry_root(spark: SparkSession, data_dir: str) -> str:
-    """The model registry of one input folder: one sub-folder per training run, plus a run log."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """The model registry of one input folder and code version: a sub-folder per training run, plus a run log."""
+    key = hashlib.sha1((os.path.abspath(data_dir) + code_fingerprint()).encode()).hexdigest()[:12]
     return f"{shared_dir(spark).rstrip('/')}/model_registry/{key}"
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -61,6 +62,24 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def code_fingerprint() -> str:
+    """A digest of this package's source, so stored tables and models built by other code are not reused."""
+    global _CODE_FINGERPRINT
+    if _CODE_FINGERPRINT is None:
+        root = os.path.dirname(os.path.abspath(__file__))
+        digest = hashlib.sha1()
+        for folder, _, files in sorted(os.walk(root)):
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    with open(os.path.join(folder, f), "rb") as fh:
+                        digest.update(f.encode() + fh.read())
+        _CODE_FINGERPRINT = digest.hexdigest()[:12]
+    return _CODE_FINGERPRINT
+
+
+_CODE_FINGERPRINT = None
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run's output."""
     base = shared_dir(spark).rstrip("/")
