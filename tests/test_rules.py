@@ -123,3 +123,22 @@ def test_feature_model_round_trip(spark, small_dir):
     b = [tuple(r) for r in again.transform(films).select(*FEATURE_COLUMNS).collect()]
     ok, msg = rows_equal(a, b)
     assert ok, msg
+
+
+def test_normalizer_laws_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("abcXYZ éÉñß09 _-'!?.,()<>/:  \t\n") + ["http", "www", "(1999)"])
+    texts = st.lists(st.lists(alphabet, max_size=12).map("".join), min_size=1, max_size=25)
+
+    @settings(max_examples=5, deadline=None)
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "t string")
+        out = df.select(normalize_title(F.col("t")).alias("a")).select("a", normalize_title(F.col("a")).alias("aa"))
+        for r in out.collect():
+            assert r["a"] == r["aa"]
+            assert r["a"] == r["a"].strip() and "  " not in r["a"]
+
+    check()
