@@ -301,10 +301,24 @@ COMPARE_ATTRIBUTES = ("genre", "director", "lead_actor", "studio_tier", "budget_
 
 
 def double_text(c):
-    """A double as plain decimal text in shortest round-trip form (no exponent)."""
+    """A double as plain decimal text in shortest round-trip form (no exponent).
+
+    Spark prints very large and very small doubles as ``d.dddE±n``; the
+    decimal point of that shortest form is moved by the exponent instead of
+    re-deriving digits, so no binary noise appears.
+    """
     s = c.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", ""),
-                             r"\.$", ".0")
+    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, lead = F.regexp_extract(s, pattern, 1), F.regexp_extract(s, pattern, 2)
+    frac, exp = F.regexp_extract(s, pattern, 3), F.regexp_extract(s, pattern, 4).cast("int")
+    frac = F.when(frac == "0", F.lit("")).otherwise(frac)
+    digits = F.concat(lead, frac)
+    n_frac = F.length(frac)
+    positive = F.when(exp >= n_frac, F.concat(sign, digits, F.repeat(F.lit("0"), exp - n_frac), F.lit(".0"))) \
+        .otherwise(F.concat(sign, F.substring(digits, F.lit(1), exp + 1), F.lit("."),
+                            F.substring(digits, exp + 2, F.length(digits))))
+    negative = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    plain = F.when(exp >= 0, positive).otherwise(negative)
     return F.when(F.contains(s, F.lit("E")), plain).otherwise(s)
 
 

@@ -146,7 +146,8 @@ def test_normalizer_laws_on_random_text(spark):
 
 def test_numbers_as_plain_shortest_text(spark):
     from reelflow.operators.stats import double_text
-    values = [150.0, 7.3, 0.0005, -0.0123, 4290.78142, 0.1, None, 1e-05, 2.5e-06]
+    values = [150.0, 7.3, 0.0005, -0.0123, 4290.78142, 0.1, None, 1e-05, 2.5e-06, 123456789.123, 1e7, -2.5e20]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(double_text(F.col("v"))).collect()]
-    assert got == ["150.0", "7.3", "0.0005", "-0.0123", "4290.78142", "0.1", None, "0.00001", "0.0000025"]
+    assert got == ["150.0", "7.3", "0.0005", "-0.0123", "4290.78142", "0.1", None, "0.00001", "0.0000025",
+                   "123456789.123", "10000000.0", "-250000000000000000000.0"]
