@@ -226,3 +226,28 @@ def test_review_rollup_stream_resumes_and_equals_batch(spark, sf_dir):
     want = ingest.review_rollup_job(spark, sf_dir)
     ok, msg = rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     assert ok, msg
+
+
+def test_approximate_queries_stay_within_their_tolerance(spark, sf_dir):
+    from reelflow.operators.business import profitable_films
+    from reelflow.plans import analytics, common, enrichment
+    exact = {r["genre"]: r for r in analytics.genre_roi_report(spark, sf_dir).collect()}
+    approx = {r["genre"]: r for r in analytics.genre_roi_approx_report(spark, sf_dir).collect()}
+    assert set(exact) == set(approx)
+    films = profitable_films(common.catalog_table(spark, sf_dir)).select("genre", (F.col("roi") * 100).alias("v"))
+    values = {}
+    for r in films.collect():
+        values.setdefault(r["genre"], []).append(r["v"])
+    for g, e in exact.items():
+        a = approx[g]
+        for c in ("avg_roi", "success_rate", "avg_budget", "avg_revenue", "n", "rank"):
+            assert a[c] == pytest.approx(e[c], rel=1e-9), (g, c)
+        vs = sorted(values[g])
+        ranks = [i + 1 for i, v in enumerate(vs) if v == pytest.approx(a["median_roi"], rel=1e-12)]
+        assert ranks and min(abs(k - len(vs) / 2) for k in ranks) <= 0.01 * len(vs) + 1, g
+    e = enrichment.catalog_kpis_job(spark, sf_dir).first()
+    a = enrichment.catalog_kpis_approx_job(spark, sf_dir).first()
+    for c in ("n_genres", "n_directors"):
+        assert math.floor(0.95 * e[c]) <= a[c] <= math.ceil(1.05 * e[c]), c
+    for c in ("n_films", "mean_revenue", "mean_sentiment", "min_budget", "max_budget"):
+        assert a[c] == pytest.approx(e[c], rel=1e-9), c
