@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.llm.perfect_hash import PerfectHash
-from reelflow.llm.tables import read_corpus, text_blocks
+from reelflow.llm.tables import BLOCK_BYTES, read_corpus, text_blocks
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -66,7 +66,8 @@ def common_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
             .where(F.col("n_docs") >= min_docs))
 
 
-def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
+                      block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: ``doc_id``, ``text`` without its common lines, ``n_lines`` before, ``n_dropped``.
 
     A line's key is the line without outer blanks, A-Z lower-cased.  A key of
@@ -78,7 +79,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    block, _ = text_blocks(docs)
+    block, _ = text_blocks(docs, block_bytes=block_bytes)
     dealt = docs.withColumn("block", block)
 
     def prune(texts: pa.Table, common: pa.Table) -> pa.Table:
