@@ -27,7 +27,9 @@ def python_literal_to_json(text: Column) -> Column:
 
 def parse_records(text: Column, schema: ArrayType) -> Column:
     """List-of-records cell to ``array<struct>``; null, '' or unparseable text gives []."""
-    parsed = F.from_json(python_literal_to_json(text), schema, _LITERAL_OPTIONS)
+    # the JSON reader stops at the list's end, so text after it has to be looked for
+    whole = F.when(F.rtrim(text).endswith("]"), text)
+    parsed = F.from_json(python_literal_to_json(whole), schema, _LITERAL_OPTIONS)
     return F.coalesce(parsed, F.array().cast(schema))
 
 

@@ -147,7 +147,7 @@ def primary_genre(text: Column) -> Column:
     the part before the first '|', trimmed.
     """
     t = ws_trim(text)
-    parsed = F.from_json(F.regexp_replace(t, "'", '"'), GENRE_RECORDS)
+    parsed = F.from_json(F.regexp_replace(F.when(t.endswith("]"), t), "'", '"'), GENRE_RECORDS)
     before_pipe = ws_trim(F.substring_index(t, "|", 1))
     fallback = F.when(F.contains(t, F.lit("|")), before_pipe).otherwise(
         ws_trim(F.substring_index(t, ",", 1)))

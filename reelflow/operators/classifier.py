@@ -4,7 +4,8 @@ The classifier is a Spark ML pipeline (tokens, hashed term frequencies,
 inverse document frequency, logistic regression) trained on the labelled
 review corpus, so training and scoring are distributed and grow with the
 corpus.  A score is the predicted label's probability, signed by the label,
-on the text's first 1,500 characters; blank text scores 0.
+on the text's first 1,500 characters (training reads whole texts); blank
+text scores 0.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ HASH_FEATURES = 1 << 18
 
 
 def train_classifier(corpus: DataFrame) -> PipelineModel:
-    """Fit the text classifier on labelled corpus reviews (tags removed, 1,500 characters)."""
+    """Fit the text classifier on labelled corpus reviews (tags removed, whole texts)."""
     rows = corpus_rows(corpus).where(F.col("polarity").isNotNull()).select(
-        F.substring(strip_tags(F.col("review_text")), 1, SCORED_CHARS).alias("text"),
+        strip_tags(F.col("review_text")).alias("text"),
         F.col("polarity").cast("double").alias("label"))
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),

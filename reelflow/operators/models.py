@@ -229,37 +229,31 @@ def as_vectors(df: DataFrame) -> DataFrame:
 
 @dataclass
 class TreeSpec:
-    """A tree-ensemble learner and its sizes (smaller ensembles for small inputs)."""
+    """A tree-ensemble learner and its sizes, the same for every input."""
     name: str
     kind: str
     trees: int
     depth: int
-    small_rows: int
-    small_trees: int
-    small_depth: int
     min_leaf: int
     subsample: float = 1.0
     step: float = 0.1
 
-    def estimator(self, n_rows: int):
+    def estimator(self):
         from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-        small = n_rows < self.small_rows
-        trees = self.small_trees if small else self.trees
-        depth = self.small_depth if small else self.depth
         if self.kind == "forest":
-            return RandomForestRegressor(featuresCol="fvec", labelCol="label", numTrees=trees,
-                                         maxDepth=depth, minInstancesPerNode=self.min_leaf,
+            return RandomForestRegressor(featuresCol="fvec", labelCol="label", numTrees=self.trees,
+                                         maxDepth=self.depth, minInstancesPerNode=self.min_leaf,
                                          featureSubsetStrategy="all", seed=SEED)
-        return GBTRegressor(featuresCol="fvec", labelCol="label", maxIter=trees, maxDepth=depth,
+        return GBTRegressor(featuresCol="fvec", labelCol="label", maxIter=self.trees, maxDepth=self.depth,
                             minInstancesPerNode=self.min_leaf, subsamplingRate=self.subsample,
                             stepSize=self.step, seed=SEED)
 
 
-# Learner sizes: trees, depth, then the sizes used below a row count.  MLlib
+# Learner sizes: trees, depth, least rows per leaf.  MLlib
 # boosting weights its first tree 1 and fits later ones to twice the
 # residual, so a step of 0.05 tracks a learning rate of 0.1.
-RANDOM_FOREST = TreeSpec("random_forest", "forest", 100, 10, 30, 20, 3, 2)
-GRADIENT_BOOSTING = TreeSpec("gradient_boosting", "boosting", 200, 5, 100, 50, 3, 3, 0.8, 0.05)
+RANDOM_FOREST = TreeSpec("random_forest", "forest", 100, 10, 2)
+GRADIENT_BOOSTING = TreeSpec("gradient_boosting", "boosting", 200, 5, 3, 0.8, 0.05)
 
 
 def regularized_boosting_available() -> bool:
@@ -268,8 +262,7 @@ def regularized_boosting_available() -> bool:
 
 
 def fit_tree(spec: TreeSpec, train: DataFrame):
-    n = train.count()
-    return spec.estimator(n).fit(as_vectors(train))
+    return spec.estimator().fit(as_vectors(train))
 
 
 def tree_predict(model, df: DataFrame) -> DataFrame:

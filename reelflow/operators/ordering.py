@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from reelflow.session import shared_dir
 
@@ -40,9 +39,9 @@ def with_global_index(df: DataFrame, order: list[Column], name: str = "_idx") ->
 def with_exclusive_prefix_sums(df: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
     """Add ``{c}_before``: the sum of ``c`` over all rows earlier in ``order`` (a global running sum).
 
-    Sorted rows are checkpointed; each partition computes its local running
-    sums in one Arrow pass, and per-partition totals (one row per partition)
-    give every partition its starting offsets.
+    Sorted rows are checkpointed; a window within each partition gives its
+    local running sums, and per-partition totals (one row per partition) give
+    every partition its starting offsets.
     """
     shared_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
@@ -51,20 +50,9 @@ def with_exclusive_prefix_sums(df: DataFrame, order: list[Column], columns: list
     offsets = totals.select("_pid", *[(F.sum(f"_t_{c}").over(w) - F.col(f"_t_{c}")).alias(f"_o_{c}")
                                       for c in columns])
 
-    def local(batches):
-        running = None
-        for pdf in batches:
-            if running is None:
-                running = {c: 0 for c in columns}
-            for c in columns:
-                vals = pdf[c].fillna(0).astype("int64")
-                pdf[f"{c}_before"] = vals.cumsum() - vals + running[c]
-                running[c] += int(vals.sum())
-            yield pdf
-
-    out_schema = StructType(list(sorted_df.schema.fields)
-                            + [StructField(f"{c}_before", LongType(), True) for c in columns])
-    with_local = sorted_df.mapInPandas(local, out_schema)
+    earlier = Window.partitionBy("_pid").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    with_local = sorted_df.withColumn("_row", F.monotonically_increasing_id()).withColumns(
+        {f"{c}_before": F.coalesce(F.sum(c).over(earlier), F.lit(0)).cast("long") for c in columns}).drop("_row")
     joined = with_local.join(F.broadcast(offsets), "_pid")
     for c in columns:
         joined = joined.withColumn(f"{c}_before", F.col(f"{c}_before") + F.col(f"_o_{c}"))

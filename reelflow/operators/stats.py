@@ -183,9 +183,10 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     grid = stats.select("n", "h", F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_p", "point"))
     grid = grid.join(stats.select("lo", "hi"), how="cross").select(
         "point", "n", "h", (F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)).alias("x"))
-    pairs = vals.crossJoin(F.broadcast(grid))
+    # scores are rounded, so equal values are counted first and meet the grid once
+    pairs = vals.groupBy("v").agg(F.count("v").alias("times")).crossJoin(F.broadcast(grid))
     kern = F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2) / F.sqrt(F.lit(2 * 3.141592653589793))
-    dens = pairs.groupBy("point", "x", "n", "h").agg(F.sum(kern).alias("k"))
+    dens = pairs.groupBy("point", "x", "n", "h").agg(F.sum(kern * F.col("times")).alias("k"))
     return dens.select(F.col("point").cast("int"), "x",
                        (F.col("k") / (F.col("n") * F.col("h"))).alias("density"))
 

@@ -1,39 +1,19 @@
-"""A stand-in film catalogue of any size, generated in parallel from keyed hashes.
+"""A stand-in film catalogue of any size that follows the genre profiles of a real one.
 
-Every value is a function of (seed, row id, field), so any partition can
-generate its rows independently and the table is the same however it is
-split.  Uniform draws come from a 64-bit hash; normal draws use Box-Muller.
+Profiles are means and deviations per genre, fitted by one grouped aggregate.
+Every value is a function of (seed, row id, field), so any partition can make
+its rows on its own and the table is the same however it is split.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEED = 42
-
-# Genre profiles: budget range (millions), revenue multiple range, sentiment bias.
-GENRE_PROFILES = {
-    "Action": ((50, 250), (1.5, 4.0), 0.1),
-    "Comedy": ((15, 80), (1.0, 3.5), 0.2),
-    "Drama": ((10, 60), (0.8, 3.0), 0.05),
-    "Sci-Fi": ((80, 300), (1.2, 4.5), 0.15),
-    "Horror": ((5, 40), (2.0, 6.0), -0.1),
-    "Romance": ((10, 50), (1.0, 3.0), 0.25),
-    "Thriller": ((20, 100), (1.2, 3.5), 0.0),
-    "Animation": ((50, 200), (1.5, 5.0), 0.3),
-    "Adventure": ((60, 250), (1.5, 4.0), 0.15),
-    "Fantasy": ((50, 200), (1.3, 4.0), 0.1),
-    "Crime": ((20, 80), (1.0, 3.5), 0.0),
-    "Documentary": ((1, 20), (1.0, 10.0), 0.1),
-    "Mystery": ((15, 60), (1.0, 3.5), 0.05),
-    "Musical": ((20, 100), (1.2, 4.0), 0.2),
-    "Western": ((30, 100), (0.8, 2.5), 0.0),
-    "Biography": ((15, 80), (1.0, 4.0), 0.1),
-    "Family": ((30, 150), (1.5, 4.5), 0.3),
-}
+LIFT = 0.3  # how much sentiment raises revenue and rating
 
 
 def uniform(seed: int, key: Column, field: str) -> Column:
@@ -47,38 +27,36 @@ def normal(seed: int, key: Column, field: str) -> Column:
     return F.sqrt(-2 * F.log(u1)) * F.cos(2 * math.pi * u2)
 
 
-def profile_table(spark: SparkSession) -> DataFrame:
-    rows = [(i, g, float(b[0]), float(b[1]), float(m[0]), float(m[1]), float(s))
-            for i, (g, (b, m, s)) in enumerate(GENRE_PROFILES.items())]
-    return spark.createDataFrame(rows, "profile int, genre string, b_lo double, b_hi double, "
-                                       "m_lo double, m_hi double, bias double")
+def genre_profiles(films: DataFrame) -> DataFrame:
+    """One row per genre: its share of films up to and with it, and the spread of its money, ratings and votes.
+
+    ``films`` has genre, budget and revenue in dollars, vote_average and vote_count; films without known money don't count.
+    """
+    known = films.where("budget >= 10000 and revenue >= 10000")
+    values = {"budget": F.log("budget"), "multiple": F.log(F.col("revenue") / F.col("budget")),
+              "rating": F.nanvl("vote_average", F.lit(None)), "votes": F.log1p("vote_count")}
+    rows = known.groupBy("genre").agg(F.count("genre").alias("n"), *[f(v).alias(f"{k}_{name}") for k, v in values.items()
+                                                                     for name, f in (("mean", F.avg), ("sd", F.stddev_pop))])
+    upto = Window.orderBy("genre")  # one row per genre
+    return rows.withColumn("upto", F.sum("n").over(upto) / F.sum("n").over(Window.partitionBy())).withColumn(
+        "above", F.lag("upto", 1, 0.0).over(upto))
 
 
-def synthetic_catalog(ids: DataFrame, seed: int = SEED) -> DataFrame:
-    """Films for the given ``movie_id`` rows with per-genre budget, revenue, rating, votes and sentiment.
+def synthetic_catalog(ids: DataFrame, films: DataFrame, seed: int = SEED) -> DataFrame:
+    """Films for the given ``movie_id`` rows, drawn from the genre profiles of ``films``.
 
-    Revenue is budget times a genre multiple, raised by sentiment; rating
-    follows sentiment; votes grow with budget.  The 17-row profile table is
-    broadcast.
+    Genres come as often as among ``films``; revenue grows with budget and
+    sentiment, rating with sentiment.
     """
-    spark = ids.sparkSession
     k = F.col("movie_id")
-    n_profiles = len(GENRE_PROFILES)
-    base = ids.select("movie_id", F.pmod(F.xxhash64(F.lit(seed), k, F.lit("genre")),
-                                          F.lit(n_profiles)).cast("int").alias("profile"))
-    p = base.join(F.broadcast(profile_table(spark)), "profile")
-    sentiment = F.least(F.greatest(F.col("bias") + 0.3 * normal(seed, k, "sentiment"), F.lit(-1.0)), F.lit(1.0))
-    budget = F.col("b_lo") + (F.col("b_hi") - F.col("b_lo")) * uniform(seed, k, "budget")
-    mult = F.col("m_lo") + (F.col("m_hi") - F.col("m_lo")) * uniform(seed, k, "multiple")
-    out = p.select("movie_id", "genre", F.round(sentiment, 4).alias("sentiment_score"),
-                   F.round(budget, 2).alias("budget_millions"), mult.alias("_mult"))
-    rating = F.least(F.greatest(6.0 + 2.5 * F.col("sentiment_score") + 0.8 * normal(seed, k, "rating"),
-                                F.lit(1.0)), F.lit(10.0))
-    votes = F.floor(F.exp(5 + 5 * uniform(seed, k, "votes")) * (F.col("budget_millions") / 50 + 0.5))
-    return out.select(
+    drawn = ids.select("movie_id", uniform(seed, k, "genre").alias("u"))
+    p = drawn.join(genre_profiles(films), F.expr("u >= above and u < upto"))
+    draw = lambda field: F.col(f"{field}_mean") + F.col(f"{field}_sd") * normal(seed, k, field)
+    mood = F.least(F.greatest(LIFT * normal(seed, k, "sentiment"), F.lit(-1.0)), F.lit(1.0))
+    return p.withColumn("mood", mood).select(
         "movie_id", F.concat(F.lit("Film "), k.cast("string")).alias("title"), "genre",
-        "budget_millions",
-        F.round(F.col("budget_millions") * F.col("_mult") * (1 + 0.3 * F.col("sentiment_score")), 2)
-        .alias("revenue_millions"),
-        F.round(rating, 1).alias("vote_average"), votes.cast("bigint").alias("vote_count"),
-        "sentiment_score")
+        F.round(F.exp(draw("budget")) / 1e6, 2).alias("budget_millions"),
+        F.round(F.exp(draw("budget") + draw("multiple")) * (1 + LIFT * F.col("mood")) / 1e6, 2).alias("revenue_millions"),
+        F.round(F.least(F.greatest(draw("rating") + F.col("mood"), F.lit(0.0)), F.lit(10.0)), 1).alias("vote_average"),
+        F.greatest(F.floor(F.exp(draw("votes"))), F.lit(0)).cast("bigint").alias("vote_count"),
+        F.round("mood", 4).alias("sentiment_score"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import catalog as cat
 from reelflow.session import code_fingerprint, new_output_dir, shared_dir
-from reelflow.sources.tables import read_table, table_path
+from reelflow.sources.tables import read_stored, read_table, table_path
 
 log = logging.getLogger("reelflow")
 
@@ -43,7 +43,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str, tables) -> str:
     for t in tables:
         files = spark.read.format("binaryFile").load(table_path(data_dir, t))
         row = files.agg(F.count(F.lit(1)).alias("n"),
-                        F.sum(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+                        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h")).first()
         parts.append(f"{t}:{row['n']}:{row['h']}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
@@ -59,10 +59,8 @@ def registered_table(spark: SparkSession, data_dir: str, name: str, inputs, buil
     key = f"{name}-{input_fingerprint(spark, data_dir, inputs)}"
     registry = f"{shared_dir(spark).rstrip('/')}/table_registry"
     if not rebuild:
-        try:
-            hit = spark.read.parquet(registry).where(F.col("key") == key).orderBy(F.col("path").desc()).first()
-        except Exception:  # nothing registered yet
-            hit = None
+        stored = read_stored(spark, registry)
+        hit = stored.where(F.col("key") == key).orderBy(F.col("path").desc()).first() if stored is not None else None
         if hit is not None:
             return spark.read.parquet(hit["path"])
     target = new_output_dir(spark, name)

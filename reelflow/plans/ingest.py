@@ -18,8 +18,9 @@ from reelflow.operators import payloads, search, sentiment
 from reelflow.operators.sentiment import Lexicon
 from reelflow.plans.common import CATALOG_SQL, catalog, catalog_table, write_table
 from reelflow.plans.enrichment import LEXICON_SCORES_SQL
+from reelflow.session import new_output_dir, shared_dir
 from reelflow.sources.loose import canonical_money
-from reelflow.sources.tables import read_table
+from reelflow.sources.tables import read_stored, read_table, table_path
 
 log = logging.getLogger("reelflow")
 
@@ -38,7 +39,7 @@ def money_harmonize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Revenue and budget are taken from their first present alias, so exports
     naming revenue ``gross`` or ``Revenue (Millions)`` harmonize the same way.
     """
-    movies = canonical_money(read_table(spark, data_dir, "movies"))
+    movies = canonical_money(spark.read.parquet(table_path(data_dir, "movies")))
     return cat.harmonize_money(movies.select(F.col("id").alias("movie_id"), "budget", "revenue")).select(
         "movie_id", "budget_millions", "revenue_millions")
 
@@ -64,14 +65,28 @@ def text_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_corpus_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled review corpus with normalized headers and labels, written once."""
-    rows = payloads.corpus_rows(read_table(spark, data_dir, "review_corpus"))
+    # headers are matched as the files have them, so no declared schema here
+    rows = payloads.corpus_rows(spark.read.parquet(table_path(data_dir, "review_corpus")))
     return write_table(spark, rows, "review_corpus")
 
 
 def details_ingest_job(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
-    """Flatten landed details payloads and upsert them into the current-details table."""
+    """Flatten landed details payloads and upsert them into the current-details table.
+
+    The table is the newest one logged for the folder (or ``current``); the
+    result is written and logged in its turn, so films whose payloads are no
+    longer landed stay.
+    """
+    versions = f"{shared_dir(spark).rstrip('/')}/movie_details_versions"
+    if current is None and (logged := read_stored(spark, versions)) is not None:
+        newest = logged.where(F.col("data_dir") == data_dir).orderBy(F.desc("written_at"), F.desc("path")).first()
+        current = spark.read.parquet(newest["path"]) if newest else None
     incoming = payloads.flatten_details(read_table(spark, data_dir, "movie_details"))
-    return write_table(spark, payloads.upsert_details(current, incoming), "movie_details_current")
+    path = new_output_dir(spark, "movie_details_current")
+    table = write_table(spark, payloads.upsert_details(current, incoming), "movie_details_current", path)
+    (spark.createDataFrame([(data_dir, path)], "data_dir string, path string").withColumn("written_at", F.current_timestamp())
+     .write.mode("append").parquet(versions))
+    return table
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +289,6 @@ REVIEW_ROLLUP_SQL = review_rollup_sql(LEXICON_SCORES_SQL)
 
 def csv_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the catalogue (lists joined by '|') as header CSV and read it back with declared types."""
-    from reelflow.session import new_output_dir
     from reelflow.sources import csv
     flat = catalog(spark, data_dir)
     for c, t in flat.dtypes:

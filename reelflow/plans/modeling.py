@@ -8,10 +8,8 @@ training again; ``train_models`` always refits and replaces the stored run.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
-import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -22,9 +20,10 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import features as feat
 from reelflow.operators import models
-from reelflow.plans.common import catalog_table, registered_table, write_table
+from reelflow.plans.common import catalog_table, input_fingerprint, registered_table, write_table
 from reelflow.plans.enrichment import ENRICHED_INPUTS, enriched_catalog
-from reelflow.session import code_fingerprint, new_output_dir, shared_dir
+from reelflow.session import new_output_dir, shared_dir
+from reelflow.sources.tables import read_stored
 
 log = logging.getLogger("reelflow")
 
@@ -83,9 +82,10 @@ def genre_onehot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_params_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scaling parameters of budget and revenue, saved beside the models."""
+    """Scaling parameters of budget and revenue, saved in the registry of the models they go with."""
     params = feat.scale_params(catalog_table(spark, data_dir))
-    return write_table(spark, params, "scale_params")
+    return write_table(spark, params, "scale_params",
+                       f"{registry_root(spark, data_dir)}/scale_params-{uuid.uuid4().hex[:12]}")
 
 
 def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,14 +130,17 @@ def cross_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- training run
 
-def registry_root(spark: SparkSession, data_dir: str) -> str:
-    """The model registry of one input folder and code version: a sub-folder per training run, plus a run log."""
-    key = hashlib.sha1((os.path.abspath(data_dir) + code_fingerprint()).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark).rstrip('/')}/model_registry/{key}"
+CATALOG_RUN = "catalog"  # models of the scored catalogue, which the scoring jobs use
 
 
-def new_run_dir(spark: SparkSession, data_dir: str) -> str:
-    return f"{registry_root(spark, data_dir)}/run-{uuid.uuid4().hex[:12]}"
+def registry_root(spark: SparkSession, data_dir: str, kind: str = CATALOG_RUN) -> str:
+    """The registry of one kind of training run over one version of the inputs: a folder per run, plus a run log.
+
+    New input files or code start a new registry, so a model never meets rows
+    or a split it wasn't made for.
+    """
+    key = input_fingerprint(spark, data_dir, ENRICHED_INPUTS)
+    return f"{shared_dir(spark).rstrip('/')}/model_registry/{kind}-{key}"
 
 
 def registry_dir(spark: SparkSession, data_dir: str) -> str | None:
@@ -146,9 +149,8 @@ def registry_dir(spark: SparkSession, data_dir: str) -> str | None:
     Runs are only ever added: a run is listed in the append-only run log
     after all its files are written, so a run cut short is never picked.
     """
-    try:
-        log_df = spark.read.parquet(f"{registry_root(spark, data_dir)}/runs")
-    except Exception:  # no run logged yet
+    log_df = read_stored(spark, f"{registry_root(spark, data_dir)}/runs")
+    if log_df is None:
         return None
     newest = log_df.orderBy(F.col("finished_at").desc(), F.col("path").desc()).first()
     return newest["path"] if newest else None
@@ -178,9 +180,13 @@ def _score_row(name: str, scored_test: DataFrame, cv: DataFrame) -> DataFrame:
 
 
 def train_models(spark: SparkSession, data_dir: str, learners=MODEL_ORDER, save: bool = True,
-                 features: FeatureSet | None = None) -> TrainingRun:
-    """Fit every available regressor on the training split, score it, pick and save the best."""
-    reg = new_run_dir(spark, data_dir)
+                 features: FeatureSet | None = None, kind: str = CATALOG_RUN) -> TrainingRun:
+    """Fit every available regressor on the training split, score it, pick and save the best.
+
+    Cross-validation folds all rows of the matrix, as the cross-validation job does.
+    """
+    root = registry_root(spark, data_dir, kind)
+    reg = f"{root}/run-{uuid.uuid4().hex[:12]}"
     fs = features or build_features(spark, data_dir, save_to=f"{reg}/feature_model" if save else None)
     if features is not None and save:
         features.model.save(f"{reg}/feature_model")
@@ -188,7 +194,7 @@ def train_models(spark: SparkSession, data_dir: str, learners=MODEL_ORDER, save:
     split = write_table(spark, models.split_train_test(matrix), "split_matrix")
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    folded = write_table(spark, models.contiguous_folds(train), "cv_folds")
+    folded = write_table(spark, models.contiguous_folds(matrix), "cv_folds")
     run = TrainingRun(fs.names, fs.model.genres, path=reg if save else None)
 
     def fit_and_score(name):
@@ -227,8 +233,9 @@ def train_models(spark: SparkSession, data_dir: str, learners=MODEL_ORDER, save:
         "is_best boolean")
     if save:
         save_run(spark, run, reg, split)
+        feat.scale_params(catalog_table(spark, data_dir)).write.parquet(f"{reg}/scale_params")
         spark.createDataFrame([(reg,)], "path string").select("path", F.current_timestamp().alias("finished_at")) \
-            .write.mode("append").parquet(f"{registry_root(spark, data_dir)}/runs")
+            .write.mode("append").parquet(f"{root}/runs")
     return run
 
 

@@ -37,7 +37,7 @@ def batch_revenue_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model = feat.FeatureModel.fit(scored)
     table = write_table(spark, model.transform(scored).select(*feat.FEATURE_COLUMNS), "features_run")
     fs = FeatureSet(model, table, feat.feature_names(model.genres))
-    run = train_models(spark, data_dir, features=fs)
+    run = train_models(spark, data_dir, features=fs, kind="batch")
     test = spark.read.parquet(f"{run.path}/split").where(F.col("split") == "test").drop("split")
     predictions = write_table(spark, holdout_report(run.predict(run.best, test),
                                                     cat_df.select("movie_id", "title", "genre", "budget_millions")),

@@ -64,6 +64,8 @@ def genre_engine_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stand-in catalogue with as many films as the movies table has distinct ids."""
-    n = read_table(spark, data_dir, "movies").select("id").distinct().count()
+    movies = read_table(spark, data_dir, "movies")
+    n = movies.select("id").distinct().count()
     ids = spark.range(n).select((F.col("id") + 1).alias("movie_id"))
-    return synthetic.synthetic_catalog(ids)
+    films = movies.select(cat.primary_genre(F.col("genres")).alias("genre"), "budget", "revenue", "vote_average", "vote_count")
+    return synthetic.synthetic_catalog(ids, films)

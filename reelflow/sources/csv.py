@@ -22,10 +22,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_OPTIONS).option("encoding", "UTF-8").csv(path)
 
 
-def detect_charset(spark: SparkSession, path: str) -> str:
-    """'UTF-8' when every line of every file is valid UTF-8, else ISO-8859-1 (one distributed pass)."""
-    bad = spark.read.text(path).agg(F.count_if(~F.is_valid_utf8("value")).alias("bad")).first()["bad"]
-    return "UTF-8" if not bad else FALLBACK_CHARSET
+def files_by_charset(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files of a folder by charset: UTF-8 when all lines of a file are valid, else ISO-8859-1 (one distributed pass)."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.is_valid_utf8("value").alias("valid"))
+    charset = F.when(F.bool_and("valid"), "UTF-8").otherwise(FALLBACK_CHARSET)
+    files: dict[str, list[str]] = {}
+    for r in lines.groupBy("file").agg(charset.alias("charset")).orderBy("file").toLocalIterator():
+        files.setdefault(r["charset"], []).append(r["file"])
+    return files
 
 
 # A quoted empty field is read as this marker and turned back into '', so it
@@ -36,7 +40,8 @@ _EMPTY_MARK = "\u0000"
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     read_opts = dict(CSV_OPTIONS)
     read_opts["emptyValue"] = _EMPTY_MARK
-    df = (spark.read.schema(schema).options(**read_opts)
-          .option("encoding", detect_charset(spark, path)).csv(path))
+    df = spark.createDataFrame([], schema)
+    for charset, files in files_by_charset(spark, path).items():
+        df = df.unionByName(spark.read.schema(schema).options(**read_opts).option("encoding", charset).csv(files))
     return df.select(*[F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
                        if isinstance(f.dataType, StringType) else F.col(f.name) for f in schema.fields])

@@ -209,7 +209,10 @@ def test_streams_resume_and_equal_batch(spark, sf_dir, table, order_col):
         want = request_validation_job(spark, landing)
     else:
         got = streams.listing_stream_latest_job(spark, landing, run)
-        want = streams.newest_fetch_rows(ingest.listings(spark, landing), streams.PAGE_KEY)
+        from reelflow.operators import payloads
+        want = payloads.flatten_listings(
+            streams.newest_fetch_rows(read_table(spark, landing, "listing_pages"), streams.PAGE_KEY),
+            read_table(spark, landing, "genre_map"))
     ok, msg = rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.select(*got.columns).collect()])
     assert ok, msg
 

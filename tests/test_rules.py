@@ -52,8 +52,8 @@ def test_request_rules_and_their_bounds(spark):
     assert got[5] == ["budget_millions", "genre", "sentiment", "vote_average", "runtime"]
 
 
-SMALL_FOREST = TreeSpec("random_forest", "forest", 20, 4, 0, 20, 4, 1)
-SMALL_BOOSTING = TreeSpec("gradient_boosting", "boosting", 20, 3, 0, 20, 3, 1, 1.0, 0.1)
+SMALL_FOREST = TreeSpec("random_forest", "forest", 20, 4, 1)
+SMALL_BOOSTING = TreeSpec("gradient_boosting", "boosting", 20, 3, 1, 1.0, 0.1)
 
 
 @pytest.mark.parametrize("spec", [SMALL_FOREST, SMALL_BOOSTING], ids=["forest", "boosting"])
