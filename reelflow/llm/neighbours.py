@@ -83,7 +83,7 @@ def nearest_neighbours(rows: DataFrame, every: int = 100, k: int = 10, reranked:
     size, count = sizes or (0, 0)
     vectors = vectors.where(F.size("vector") == size)
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("vector").collect()
-    pivots = np.array([r["vector"] for r in sample]).reshape(len(sample), -1)
+    pivots = np.array([r["vector"] for r in sample]).reshape(len(sample), size)
     blocks = max(1, math.ceil(count / BLOCK))
     query_blocks = max(1, math.ceil(count / every / QUERY_BLOCK))
     indexed = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks).cast("long")))
