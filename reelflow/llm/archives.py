@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import io
 import json
+import math
 import struct
 import uuid
 import zipfile
@@ -31,6 +32,7 @@ from reelflow.session import ensure_local_dir, new_output_dir
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 ARCHIVE_BYTES = 32 << 20
+ARCHIVES_PER_TASK = 2
 READ_AHEAD = 4 << 20
 LEAST_SHARED = 1000  # smaller payloads are written again rather than referred to
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -200,7 +202,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                             some, held = [], 0
                     yield pa.RecordBatch.from_pylist(some, schema)
 
-    return archives.repartition("path").mapInArrow(run, RECORD_SCHEMA)
+    tasks = math.ceil(archives.count() / ARCHIVES_PER_TASK) or 1  # a given number, since the list is too short to be dealt by its size
+    return archives.repartition(tasks, "path").mapInArrow(run, RECORD_SCHEMA)
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
