@@ -104,6 +104,23 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
                                      read_table(spark, data_dir, "genre_map"))
 
 
+def resolve_record_genres(records: DataFrame, genre_map: DataFrame) -> DataFrame:
+    """Add ``genre_names`` and ``unknown_ids`` to any table with a list of ``genre_ids`` (a null list becomes empty)."""
+    lookup = payloads.genre_lookup(genre_map)
+    ids = F.coalesce("genre_ids", F.array().cast("array<int>"))
+    unknown = F.filter(ids, lambda i: F.try_element_at(lookup, i).isNull())
+    return records.withColumns({"genre_ids": ids, "genre_names": payloads.resolve_genre_ids(ids, lookup), "unknown_ids": unknown})
+
+
+def genre_id_resolve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre names of every landed listing entry and details payload, with the ids the genre list doesn't know."""
+    entries = (read_table(spark, data_dir, "listing_pages").select("fetched_at", F.explode("results").alias("e")).where("e is not null")
+               .select(F.lit("listing_pages").alias("source"), F.col("e.id").alias("movie_id"), "fetched_at", "e.genre_ids"))
+    details = read_table(spark, data_dir, "movie_details").select(
+        F.lit("movie_details").alias("source"), F.col("id").alias("movie_id"), "fetched_at", F.col("genres.id").alias("genre_ids"))
+    return resolve_record_genres(entries.unionByName(details), read_table(spark, data_dir, "genre_map"))
+
+
 def listings_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked feed entries with defaults and genre names, written once."""
     return write_table(spark, listings(spark, data_dir), "listings")

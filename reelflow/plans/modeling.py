@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.operators import features as feat
@@ -290,6 +290,14 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_models(spark, data_dir).comparison
 
 
+def leaderboard_ranks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained models ranked by cross-validated and by test R-squared, to show where the two choices differ."""
+    place = F.array_position(F.array(*map(F.lit, MODEL_ORDER)), F.col("model"))  # settles equal scores
+    rank = lambda score: F.row_number().over(Window.orderBy(F.desc_nulls_last(score), place)).cast("int")  # a row per model
+    return current_run(spark, data_dir).comparison.select(
+        "model", "r2_cv_mean", "r2_test", rank("r2_cv_mean").alias("cv_rank"), rank("r2_test").alias("test_rank"))
+
+
 def _single_model_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name not in TREE_SPECS and name != "linear_regression":
         log.warning("learner %s is not available; skipped", name)

@@ -129,3 +129,22 @@ def test_stand_in_films_follow_the_profiles_they_were_fitted_on(spark):
 
 def test_stand_in_catalogue_has_a_film_per_distinct_id(spark, small_dir):
     assert reviews.synthetic_catalog_job(spark, small_dir).count() == read_table(spark, small_dir, "movies").select("id").distinct().count()
+
+
+def test_genre_ids_resolve_for_any_table_that_lists_them(spark, small_dir):
+    known = spark.createDataFrame([(1, "Drama")], "genre_id int, name string")
+    records = spark.createDataFrame([([1, 5, None, 1],), (None,)], "genre_ids array<int>")
+    assert [tuple(r) for r in ingest.resolve_record_genres(records, known).collect()] == [
+        ([1, 5, None, 1], ["Drama", "Unknown", "Unknown", "Drama"], [5, None]), ([], [], [])]
+    landed = ingest.genre_id_resolve_job(spark, small_dir)
+    entries = read_table(spark, small_dir, "listing_pages").select(F.explode("results").alias("e")).where("e is not null").count()
+    assert landed.count() == entries + read_table(spark, small_dir, "movie_details").count()
+    assert landed.where("size(genre_ids) != size(genre_names)").count() == 0
+
+
+def test_leaderboard_ranks_null_scores_last_and_ties_in_model_order(spark, monkeypatch):
+    rows = [("random_forest", 0.5, None), ("linear_regression", 0.5, 0.1), ("gradient_boosting", None, 0.9)]
+    run = modeling.TrainingRun([], [], comparison=spark.createDataFrame(rows, "model string, r2_cv_mean double, r2_test double"))
+    monkeypatch.setattr(modeling, "current_run", lambda *_: run)
+    got = {r["model"]: (r["cv_rank"], r["test_rank"]) for r in modeling.leaderboard_ranks_job(spark, "").collect()}
+    assert got == {"linear_regression": (1, 2), "random_forest": (2, 3), "gradient_boosting": (3, 1)}
