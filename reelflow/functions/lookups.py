@@ -10,6 +10,10 @@ of flooding the driver.
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +41,19 @@ def literal_map(pairs: dict, key_type: str = "string", value_type: str = "string
     for k, v in pairs.items():
         kv += [F.lit(k), F.lit(v)]
     return F.create_map(*kv).cast(f"map<{key_type},{value_type}>")
+
+
+def hashed_lookup(pairs: dict[str, float]) -> Callable[[Column], Column]:
+    """A function from a token column to its number in ``pairs``, or null.
+
+    Spark searches a map from end to end, so the entries are spread by
+    checksum over an array of small maps and a lookup reads only one of them.
+    The array is parsed from one JSON text when the query is planned; a
+    vocabulary of thousands of words costs no more planning than a small one.
+    """
+    size = max(1, len(pairs))
+    cells: list[dict[str, float]] = [{} for _ in range(size)]
+    for token, value in pairs.items():
+        cells[zlib.crc32(token.encode()) % size][token] = value
+    table = F.from_json(F.lit(json.dumps(cells)), "array<map<string,double>>")
+    return lambda token: F.element_at(F.get(table, (F.crc32(token) % size).cast("int")), token)

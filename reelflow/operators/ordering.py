@@ -9,6 +9,9 @@ totals gives every partition its starting offset.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,54 +75,43 @@ def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "ran
             .drop("_gidx", "_start"))
 
 
-# Largest group whose exact quantiles are computed by Spark's percentile
-# aggregate, which merges all of a group's distinct values in one task.
-# Larger groups are ranked by a distributed sort instead.
-MAX_PERCENTILE_GROUP = 2_000_000
+# Values of a group are cut into cells this many to a unit of asinh(value), about 1% of a large value each.
+_CELLS = 100
 
 
-def exact_percentiles(df: DataFrame, keys: list[str], value: Column, probs: dict[str, float],
-                      max_group: int = MAX_PERCENTILE_GROUP) -> DataFrame:
+def exact_percentiles(df: DataFrame, keys: list[str], value: Column, probs: dict[str, float]) -> DataFrame:
     """Exact quantiles (linear interpolation between order statistics) of ``value`` per ``keys``.
 
     Returns one row per group with a column per entry of ``probs``.  Null
-    and NaN values are skipped.  When every group has at most ``max_group``
-    values the built-in ``percentile`` aggregate is used; otherwise each
-    value's rank in its group comes from a distributed sort, and only the two
-    order statistics around each quantile are picked and interpolated, so no
-    task ever holds a whole group.
+    and NaN values are skipped, and so are groups with a null key.  Equal values are counted first, then each
+    group is cut into cells of neighbouring values.  Cell totals tell which
+    cells hold the order statistics wanted, and only those cells are sorted,
+    so no task holds a whole group however large it is.
     """
     key_cols = list(keys) if keys else ["_all"]
     base = df if keys else df.withColumn("_all", F.lit(0))
-    vals = (base.select(*key_cols, value.cast("double").alias("_v"))
-            .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    counts = vals.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
-    largest = counts.agg(F.max("_n").alias("m")).first()["m"] or 0
-    if largest <= max_group:
-        out = vals.groupBy(*key_cols).agg(*[F.percentile("_v", p).cast("double").alias(name)
-                                            for name, p in probs.items()])
-    else:
-        out = _ranked_percentiles(vals, counts, key_cols, probs)
-    return out if keys else out.drop("_all")
-
-
-def _ranked_percentiles(vals: DataFrame, counts: DataFrame, keys: list[str], probs: dict[str, float]) -> DataFrame:
-    wanted = counts.select(*keys, "_n", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("q"), F.lit(float(p)).alias("p")) for name, p in probs.items()])).alias("_qp"))
-    pos = (F.col("_n") - 1) * F.col("_qp.p")
-    lo = F.floor(pos).cast("bigint") + 1
-    wanted = wanted.select(*keys, F.col("_qp.q").alias("q"), (pos - F.floor(pos)).alias("frac"),
-                           lo.alias("lo"), F.least(lo + 1, F.col("_n")).alias("hi"))
-    needed = wanted.select(*keys, F.explode(F.array("lo", "hi")).alias("rank")).distinct()
-    if len(keys) == 1:
-        ranked = rank_within(vals, keys[0], [F.col("_v")], "rank")
-    else:
-        packed = vals.withColumn("_key", F.struct(*keys))
-        ranked = rank_within(packed, "_key", [F.col("_v")], "rank").drop("_key")
-    picked = ranked.join(needed, keys + ["rank"], "left_semi")
-    lo_v = picked.select(*keys, F.col("rank").alias("lo"), F.col("_v").alias("lo_v"))
-    hi_v = picked.select(*keys, F.col("rank").alias("hi"), F.col("_v").alias("hi_v"))
-    interp = (wanted.join(lo_v, keys + ["lo"]).join(hi_v, keys + ["hi"])
-              .select(*keys, "q", (F.col("lo_v") + F.col("frac") * (F.col("hi_v") - F.col("lo_v"))).alias("x")))
-    return interp.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == name, F.col("x"))).alias(name)
-                                       for name in probs])
+    counts = (base.select(*key_cols, value.cast("double").alias("_v"))
+              .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+              .withColumn("_cell", F.floor(F.signum("_v") * F.asinh(F.abs("_v")) * _CELLS))
+              .groupBy(*key_cols, "_cell", "_v").agg(F.count("_v").alias("_n")))
+    group = Window.partitionBy(*key_cols)
+    place = {name: (F.col("_total") - 1) * p for name, p in probs.items()}  # 0-based, may fall between two values
+
+    def holds(index: Column) -> Column:
+        return (index >= F.col("_before")) & (index < F.col("_before") + F.col("_n"))
+
+    wanted = [edge(x) for x in place.values() for edge in (F.floor, F.ceil)]
+    cells = (counts.groupBy(*key_cols, "_cell").agg(F.sum("_n").alias("_n"))
+             .withColumns({"_total": F.sum("_n").over(group),
+                           "_before": F.sum("_n").over(group.orderBy("_cell")) - F.col("_n")})
+             .where(reduce(or_, map(holds, wanted)))
+             .select(*key_cols, "_cell", "_total", F.col("_before").alias("_start")))
+    within = Window.partitionBy(*key_cols, "_cell").orderBy("_v")
+    placed = counts.join(cells, [*key_cols, "_cell"]).withColumn(
+        "_before", F.col("_start") + F.sum("_n").over(within) - F.col("_n"))
+    picked = placed.groupBy(*key_cols, "_total").agg(*[
+        F.max(F.when(holds(edge(x)), F.col("_v"))).alias(f"_{side}_{name}")
+        for name, x in place.items() for side, edge in (("lo", F.floor), ("hi", F.ceil))])
+    part = {name: x - F.floor(x) for name, x in place.items()}
+    return picked.select(*keys, *[
+        (F.col(f"_lo_{name}") * (1 - part[name]) + F.col(f"_hi_{name}") * part[name]).alias(name) for name in probs])

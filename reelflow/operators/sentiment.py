@@ -1,8 +1,8 @@
 """Rule-based lexicon sentiment (after Hutto and Gilbert's VADER, ICWSM 2014).
 
-Each text is scored inside its own row: the lexicon is a small fixed
-vocabulary, so it becomes literal maps evaluated by higher-order array
-functions in the JVM.  There is no explode, join or shuffle, and a text of any
+Each text is scored inside its own row: the lexicon is a vocabulary of checked
+size, so it becomes a literal hash table read by higher-order array functions
+in the JVM.  There is no explode, join or shuffle, and a text of any
 length is scored whole.  Intermediate arrays are separate projected columns,
 so per-token lookups of neighbouring tokens stay O(1) instead of re-deriving
 the token array inside every lambda call.
@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.functions.lookups import bounded_rows, literal_array, literal_map
+from reelflow.functions.lookups import bounded_rows, hashed_lookup, literal_array
 from reelflow.functions.text import WS_CLASS
 
 # Published VADER constants: all-caps increment, negation scalar, '!' increment
@@ -80,8 +80,7 @@ def score_text(df: DataFrame, text_col: str, lexicon: Lexicon, prefix: str = "lx
     """
     def t(name):
         return _tmp(prefix, name)
-    words = literal_map(lexicon.words, "string", "double")
-    boosters = literal_map(lexicon.boosters, "string", "double")
+    word_valence, booster_valence = hashed_lookup(lexicon.words), hashed_lookup(lexicon.boosters)
     negators = literal_array(lexicon.negators)
     text = F.coalesce(F.col(text_col), F.lit(""))
 
@@ -95,28 +94,28 @@ def score_text(df: DataFrame, text_col: str, lexicon: Lexicon, prefix: str = "lx
     out = out.withColumn(t("strip"), F.transform(F.col(t("toks")), lambda x: F.when(
         F.regexp_replace(x, PUNCT_EDGES, "") == "", x).otherwise(F.regexp_replace(x, PUNCT_EDGES, ""))))
     out = out.withColumn(t("low"), F.transform(F.col(t("strip")), lambda x: F.lower(x)))
-    out = out.withColumn(t("but"), F.array_position(F.col(t("low")), "but"))
+    out = out.withColumns({t("but"): F.array_position(F.col(t("low")), "but"),
+                           t("v0"): F.transform(F.col(t("low")), word_valence)})
 
     low, strip = F.col(t("low")), F.col(t("strip"))
 
-    def valence(x, i):
-        v0 = F.element_at(words, x)
+    def valence(v0, i):
         tok = F.get(strip, i)
         all_caps = (tok == F.upper(tok)) & (tok != F.lower(tok)) & F.col(t("has_lower"))
         v1 = F.when(all_caps, F.when(v0 > 0, v0 + CAPS).otherwise(v0 - CAPS)).otherwise(v0)
         boost = F.lit(0.0)
         for d, damp in enumerate(BOOSTER_DAMPING, start=1):
-            boost = boost + F.coalesce(F.element_at(boosters, F.get(low, i - d)), F.lit(0.0)) * damp
+            boost = boost + F.coalesce(booster_valence(F.get(low, i - d)), F.lit(0.0)) * damp
         v2 = F.when(v1 < 0, v1 - boost).otherwise(v1 + boost)
         negated = F.lit(False)
         for d in range(1, len(BOOSTER_DAMPING) + 1):
             negated = negated | F.coalesce(F.array_contains(negators, F.get(low, i - d)), F.lit(False))
         v3 = F.when(negated, v2 * NEGATE).otherwise(v2)
         but = F.col(t("but"))
-        return (F.when(but == 0, v3).when(i + 1 < but, v3 * 0.5)
+        return (F.when(v0.isNull(), v0).when(but == 0, v3).when(i + 1 < but, v3 * 0.5)
                 .when(i + 1 > but, v3 * 1.5).otherwise(v3))
 
-    out = out.withColumn(t("v"), F.transform(low, valence))
+    out = out.withColumn(t("v"), F.transform(t("v0"), valence))
     v = F.col(t("v"))
     sums = {t("s"): F.aggregate(v, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))}
     if with_shares:
@@ -195,17 +194,16 @@ def review_rollup(reviews: DataFrame, film_ids: DataFrame, lexicon: Lexicon) ->
     runs after a partial aggregation, so a film with many reviews costs one
     buffer per task.
     """
-    rv = reviews.join(film_ids, "movie_id", "left_semi").select(
-        "movie_id", F.substring("content", 1, ROLLUP_SCORED_CHARS).alias("_text"),
-        (F.coalesce(F.length("content"), F.lit(0)) >= MIN_REVIEW_CHARS).alias("_kept"))
-    scored = score_text(rv.where("_kept"), "_text", lexicon, prefix="rr", with_shares=False)
-    kept = scored.groupBy("movie_id").agg(F.count(F.lit(1)).alias("review_count"),
-                                          F.avg("rr_compound").alias("lexicon_mean"))
-    any_review = rv.select("movie_id").distinct().withColumn("_has", F.lit(True))
-    out = film_ids.join(any_review, "movie_id", "left").join(kept, "movie_id", "left")
+    kept = F.coalesce(F.length("content") >= MIN_REVIEW_CHARS, F.lit(False))
+    texts = reviews.join(film_ids, "movie_id", "left_semi").select(
+        "movie_id", F.when(kept, F.substring("content", 1, ROLLUP_SCORED_CHARS)).alias("_text"))
+    per_film = score_text(texts, "_text", lexicon, prefix="rr", with_shares=False).groupBy("movie_id").agg(
+        F.count("_text").alias("review_count"),
+        F.avg(F.when(F.col("_text").isNotNull(), F.col("rr_compound"))).alias("lexicon_mean"))
+    out = film_ids.join(per_film, "movie_id", "left")
     n = F.coalesce(F.col("review_count"), F.lit(0))
     mean = F.coalesce(F.col("lexicon_mean"), F.lit(0.0))
-    label = (F.when(F.col("_has").isNull(), "No Reviews")
+    label = (F.when(F.col("review_count").isNull(), "No Reviews")
              .when(mean > LABEL_MARGIN, "Positive").when(mean < -LABEL_MARGIN, "Negative")
              .otherwise("Mixed"))
     return out.select("movie_id", n.cast("int").alias("review_count"), mean.alias("lexicon_mean"),

@@ -140,19 +140,21 @@ def test_review_stream_resumes_and_equals_batch(spark, sf_dir):
     assert ok, msg
 
 
-def test_exact_percentiles_by_ranks_equal_the_aggregate(spark):
+def test_exact_percentiles_equal_the_built_in_aggregate(spark):
     from reelflow.operators.ordering import exact_percentiles
     # one hot group holding most rows, small groups, ties, nulls and NaN
     rows = [("hot", float(i % 97) * 1.5) for i in range(500)] + [("a", 1.0), ("a", 3.0), ("b", 2.0),
                                                                   ("b", None), ("c", float("nan")), ("c", 4.0),
-                                                                  ("d", 5.0), ("d", 5.0), ("d", 7.0)]
+                                                                  ("d", 5.0), ("d", 5.0), ("d", 7.0), ("e", -3e9),
+                                                                  ("e", -1e-9), ("e", 0.0), ("e", 2e12), ("n", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     probs = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p95": 0.95}
-    by_agg = exact_percentiles(df, ["g"], F.col("v"), probs)
-    by_rank = exact_percentiles(df, ["g"], F.col("v"), probs, max_group=0)
-    ok, msg = rows_equal([tuple(r) for r in by_rank.collect()], [tuple(r) for r in by_agg.collect()])
+    built_in = df.where("v is not null and not isnan(v)").groupBy("g").agg(
+        *[F.percentile("v", p).alias(name) for name, p in probs.items()])
+    got = exact_percentiles(df, ["g"], F.col("v"), probs)
+    ok, msg = rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in built_in.collect()])
     assert ok, msg
-    whole = exact_percentiles(df, [], F.col("v"), probs, max_group=0).collect()
+    whole = exact_percentiles(df, [], F.col("v"), probs).collect()
     want = np.percentile([v for _, v in rows if v is not None and not math.isnan(v)], [10, 25, 50, 95])
     assert np.allclose([whole[0][k] for k in probs], want)
 
