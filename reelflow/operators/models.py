@@ -256,12 +256,32 @@ RANDOM_FOREST = TreeSpec("random_forest", "forest", 100, 10, 2)
 GRADIENT_BOOSTING = TreeSpec("gradient_boosting", "boosting", 200, 5, 3, 0.8, 0.05)
 
 
+@dataclass
+class RegularizedSpec:
+    """Boosted trees with penalties on leaf weights, fitted by the optional xgboost package."""
+    name: str = "regularized_boosting"
+    trees: int = 300
+    depth: int = 6
+    rate: float = 0.1
+    sampled: float = 0.8
+    l1: float = 0.1
+    l2: float = 1.0
+    min_child_weight: float = 3
+
+    def estimator(self):
+        from xgboost.spark import SparkXGBRegressor
+        return SparkXGBRegressor(features_col="fvec", label_col="label", n_estimators=self.trees, max_depth=self.depth,
+                                 learning_rate=self.rate, subsample=self.sampled, colsample_bytree=self.sampled,
+                                 reg_alpha=self.l1, reg_lambda=self.l2, min_child_weight=self.min_child_weight,
+                                 random_state=SEED)
+
+
 def regularized_boosting_available() -> bool:
     """Whether a regularized boosting learner for Spark can be imported."""
     return importlib.util.find_spec("xgboost") is not None
 
 
-def fit_tree(spec: TreeSpec, train: DataFrame):
+def fit_tree(spec: TreeSpec | RegularizedSpec, train: DataFrame):
     return spec.estimator().fit(as_vectors(train))
 
 
@@ -269,7 +289,7 @@ def tree_predict(model, df: DataFrame) -> DataFrame:
     return model.transform(as_vectors(df)).drop("fvec")
 
 
-def tree_cv(spec: TreeSpec, folded: DataFrame, k: int = N_FOLDS, parallelism: int = N_FOLDS) -> DataFrame:
+def tree_cv(spec: TreeSpec | RegularizedSpec, folded: DataFrame, k: int = N_FOLDS, parallelism: int = N_FOLDS) -> DataFrame:
     """Per fold: the learner fitted on the other folds, R^2 on the fold.
 
     The fold fits are independent Spark jobs submitted from a thread pool,
@@ -286,6 +306,12 @@ def tree_cv(spec: TreeSpec, folded: DataFrame, k: int = N_FOLDS, parallelism: in
 
 
 def importances(model, names: list[str]) -> list[tuple[str, float]]:
-    vec = model.featureImportances
+    """Each feature's share of the trees' gain, largest first."""
+    if hasattr(model, "get_feature_importances"):  # xgboost names used features f0, f1, ...
+        gains = model.get_feature_importances(importance_type="gain")
+        whole = sum(gains.values()) or 1.0
+        vec = [gains.get(f"f{i}", 0.0) / whole for i in range(len(names))]
+    else:
+        vec = model.featureImportances
     return sorted(((names[i], float(vec[i])) for i in range(len(names))), key=lambda t: (-t[1], t[0]))
 

@@ -38,6 +38,12 @@ TREE_SPECS = {models.RANDOM_FOREST.name: models.RANDOM_FOREST,
 TREE_LOADERS = {"random_forest": RandomForestRegressionModel, "gradient_boosting": GBTRegressionModel}
 
 
+def tree_specs() -> dict[str, models.TreeSpec | models.RegularizedSpec]:
+    """The tree learners that can be fitted here; regularized boosting needs its package."""
+    optional = [models.RegularizedSpec()] if models.regularized_boosting_available() else []
+    return TREE_SPECS | {spec.name: spec for spec in optional}
+
+
 # --------------------------------------------------------------------------- features
 
 def scored_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,15 +203,17 @@ def train_models(spark: SparkSession, data_dir: str, learners=MODEL_ORDER, save:
     folded = write_table(spark, models.contiguous_folds(matrix), "cv_folds")
     run = TrainingRun(fs.names, fs.model.genres, path=reg if save else None)
 
+    specs = tree_specs()
+
     def fit_and_score(name):
         if name == "linear_regression":
             return models.LinearFit.fit(train, fs.names), models.ols_cv(folded, len(fs.names))
         with ThreadPoolExecutor(max_workers=2) as inner:
-            fit_f = inner.submit(models.fit_tree, TREE_SPECS[name], train)
-            cv_f = inner.submit(models.tree_cv, TREE_SPECS[name], folded)
+            fit_f = inner.submit(models.fit_tree, specs[name], train)
+            cv_f = inner.submit(models.tree_cv, specs[name], folded)
             return fit_f.result(), cv_f.result()
 
-    available = [n for n in learners if n == "linear_regression" or n in TREE_SPECS]
+    available = [n for n in learners if n == "linear_regression" or n in specs]
     for name in learners:
         if name not in available:
             log.warning("learner %s is not available; skipped", name)
@@ -263,6 +271,9 @@ def _save_model(spark: SparkSession, name: str, m, path: str) -> None:
 def load_model(spark: SparkSession, name: str, path: str):
     if name == "linear_regression":
         return models.LinearFit.load(spark, path)
+    if name == "regularized_boosting":
+        from xgboost.spark import SparkXGBRegressorModel
+        return SparkXGBRegressorModel.load(path)
     return TREE_LOADERS[name].load(path)
 
 
@@ -299,14 +310,18 @@ def leaderboard_ranks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _single_model_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    if name not in TREE_SPECS and name != "linear_regression":
+    """One learner's scores: those of the run stored for the same inputs, else of a fresh fit."""
+    if name not in tree_specs() and name != "linear_regression":
         log.warning("learner %s is not available; skipped", name)
         return spark.createDataFrame(
             [(name, "skipped", None, None, None, None, None)],
             "model string, status string, mae double, rmse double, r2_test double, "
             "r2_cv_mean double, r2_cv_std double")
-    run = train_models(spark, data_dir, learners=(name,), save=False)
-    return run.comparison.select("model", F.lit("fitted").alias("status"), "mae", "rmse", "r2_test",
+    stored = registry_dir(spark, data_dir)
+    scores = spark.read.parquet(f"{stored}/comparison").where(F.col("model") == name) if stored else None
+    if scores is None or scores.isEmpty():
+        scores = train_models(spark, data_dir, learners=(name,), save=False).comparison
+    return scores.select("model", F.lit("fitted").alias("status"), "mae", "rmse", "r2_test",
                                  "r2_cv_mean", "r2_cv_std")
 
 
