@@ -151,7 +151,7 @@ def title_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
 _WS = r"[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]"
 
 
-def _norm_title_sql(x: str) -> str:
+def normalized_title_sql(x: str) -> str:
     t = f"lower(coalesce({x}, ''))"
     t = f"regexp_replace({t}, '^{_WS}+|{_WS}+$', '', 'g')"
     t = f"regexp_replace({t}, '{_WS}*\\(\\d{{4}}\\){_WS}*', '', 'g')"
@@ -170,7 +170,7 @@ def _clean_text_sql(x: str) -> str:
     return f"regexp_replace({t}, '^ | $', '', 'g')"
 
 
-TITLE_NORMALIZE_SQL = f"SELECT id AS movie_id, title, {_norm_title_sql('title')} AS norm_title FROM movies"
+TITLE_NORMALIZE_SQL = f"SELECT id AS movie_id, title, {normalized_title_sql('title')} AS norm_title FROM movies"
 
 TEXT_CLEAN_SQL = f"SELECT review_id, {_clean_text_sql('review')} AS clean_text FROM review_corpus"
 
@@ -264,9 +264,9 @@ WITH films AS (
   SELECT id AS movie_id, arg_max(title, vote_count) AS title, arg_max(release_date, vote_count) AS rd,
          arg_max(CASE WHEN isnan(popularity) THEN NULL ELSE popularity END, vote_count) AS pop
   FROM movies GROUP BY id),
-f AS (SELECT *, {_norm_title_sql('title')} AS norm FROM films),
+f AS (SELECT *, {normalized_title_sql('title')} AS norm FROM films),
 fw AS (SELECT *, list_filter(string_split(norm, ' '), lambda w: w <> '') AS words FROM f),
-q AS (SELECT *, {_norm_title_sql('query')} AS qnorm FROM title_queries),
+q AS (SELECT *, {normalized_title_sql('query')} AS qnorm FROM title_queries),
 qw AS (SELECT *, list_filter(string_split(qnorm, ' '), lambda w: w <> '') AS qwords FROM q),
 m AS (
   SELECT qw.query_id, fw.movie_id, fw.title,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelflow.functions.text import clean_review, normalize_title
 from reelflow.operators import models, scoring
 from reelflow.operators.models import TreeSpec
+from reelflow.operators.releases import series_name
 
 # made-up titles and review fragments with accents, no-break spaces, year suffixes, tags and links
 ODD_TEXT = ["  The Matrix (1999) ", "AMÉLIE", "Crouching Tiger,  Hidden Dragon!", None, "",
@@ -33,6 +34,13 @@ def test_normalize_title_examples(spark):
     assert got == ["the matrix", "amélie", "crouching tiger hidden dragon", ""]
 
 
+def test_series_names_ignore_subtitles_numbers_and_years(spark):
+    titles = {"Rising Mirror": "rising mirror", " RISING MIRROR II (1999)": "rising mirror", "Rising Mirror 20: Dawn": "rising mirror",
+              "Rising Mirror 21": "rising mirror 21", "Rising Mirror I": "rising mirror i", "IV": "iv", "12": "12", ": Dawn": ""}
+    df = spark.createDataFrame([(t,) for t in titles], "title string")
+    assert {r[0]: r[1] for r in df.select("title", series_name(F.col("title"))).collect()} == titles
+
+
 def test_request_rules_and_their_bounds(spark):
     # made-up requests probing each rule at and beyond its bounds
     rows = [
