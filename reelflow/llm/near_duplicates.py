@@ -3,9 +3,11 @@
 Each document is the set of its five-word shingles.  A run samples one shared
 token per set, the one that comes first in a random order of all shingles, and
 splits the sets by it; two sets get the same one with a chance equal to their
-similarity.  Buckets still too large are split again on further sampled
-tokens.  Small buckets are compared exactly, set against set.  Runs repeat
-until a pair at the threshold is found with the recall asked for.
+similarity.  Buckets still too large are split again, each time on several
+further sampled tokens side by side, so that a pair that misses one split can
+still meet in another.  Small buckets are compared exactly, set against set.
+Runs repeat until a pair at the threshold is found with the recall asked for,
+however often its buckets are split.
 
 Documents with equal sets stand for one another: one of them takes part and
 its result holds for all, so large groups of copies cost nothing.
@@ -26,14 +28,19 @@ from reelflow.llm.tables import read_corpus
 from reelflow.llm.words import Spans, hashed_words, row_slices, rows_of, text_buffers
 from reelflow.plans.common import write_table
 
-SPLITS = 3  # tokens a run may split on
+SPLITS = 3  # times a run may split its sets
+BRANCHES = 2  # tokens that a bucket still too large is split on, each on its own
+TOKENS = sum(BRANCHES ** k for k in range(SPLITS))  # sampled per run, so that no two splits share one
 BUCKET = 1000  # sets compared in one task; larger buckets are split, then compared part against part
 SLICE_BYTES = 2 << 20
 
 
 def runs_for(recall: float, similarity: float) -> int:
-    """Runs after which a pair of the given similarity has met with the given chance."""
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity))) if similarity < 1 else 1
+    """Runs after which a pair of the given similarity has met with the given chance, even if all its buckets are split to the last."""
+    missed = 1 - similarity
+    for _ in range(SPLITS - 1):
+        missed = 1 - similarity * (1 - missed ** BRANCHES)
+    return max(1, math.ceil(math.log(1 - recall) / math.log(missed))) if similarity < 1 else 1
 
 
 def shingle_sets(docs: DataFrame, width: int, tokens: int) -> DataFrame:
@@ -56,31 +63,38 @@ def shingle_sets(docs: DataFrame, width: int, tokens: int) -> DataFrame:
                 bounds = np.searchsorted(packed >> np.uint64(32), np.arange(b - a + 1, dtype=np.uint64))
                 grams += [sets[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
                 full = np.flatnonzero(np.diff(bounds))
-                sampled = np.zeros((b - a, tokens), np.int64)
+                sampled = np.zeros((b - a, tokens), np.int32)
                 for k in range(tokens if len(full) else 0):
-                    sampled[full, k] = np.minimum.reduceat(mix(sets.astype(np.uint64), k), bounds[full]).view(np.int64)
+                    least = np.minimum.reduceat(mix(sets.astype(np.uint64), k), bounds[full])
+                    sampled[full, k] = least.astype(np.uint32).view(np.int32)
                 has = np.diff(bounds) > 0
                 firsts += [x if y else [] for x, y in zip(sampled.tolist(), has.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(grams, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
+                [batch.column(0), pa.array(grams, pa.binary()), pa.array(firsts, pa.list_(pa.int32()))],
                 ["doc_id", "grams", "tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, grams binary, tokens array<long>")
+        run, "doc_id long, grams binary, tokens array<int>")
 
 
 def chosen_paths(sets: DataFrame, runs: int, bucket: int) -> DataFrame:
-    """Rows (doc_id, copies, path, n): the buckets with company that each set ends in, and their sizes."""
-    path = lambda depth: F.xxhash64("run", F.slice("own", 1, depth))
+    """Rows (doc_id, copies, path, n): the buckets with company that each set ends in, and their sizes.
+
+    A run's splits form a tree; split ``node`` takes the run's token of that number and is followed by
+    the splits ``node * BRANCHES + 1`` to ``node * BRANCHES + BRANCHES``.
+    """
     open_rows = sets.select("doc_id", "copies", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"), "tokens").select(
-        "doc_id", "copies", "run", F.slice("tokens", F.col("run") * SPLITS + 1, SPLITS).alias("own"))
+        "doc_id", "copies", F.col("run").cast("long").alias("above"), F.lit(0).alias("node"),
+        F.slice("tokens", F.col("run") * TOKENS + 1, TOKENS).alias("own"))
     ended = None
     for depth in range(1, SPLITS + 1):
-        rows = open_rows.withColumn("path", path(depth))
-        sized = rows.join(rows.groupBy("path").agg(F.count("run").alias("n")).where("n > 1"), "path")
+        rows = open_rows.withColumn("path", F.xxhash64("above", "node", F.get("own", "node"))).drop("above")
+        sized = rows.join(rows.groupBy("path").agg(F.count("node").alias("n")).where("n > 1"), "path")
         small = (sized if depth == SPLITS else sized.where(F.col("n") <= bucket)).select("doc_id", "copies", "path", "n")
         ended = small if ended is None else ended.union(small)
-        open_rows = sized.where(F.col("n") > bucket).drop("path", "n")
+        open_rows = sized.where(F.col("n") > bucket).select(
+            "doc_id", "copies", F.col("path").alias("above"), "own",
+            F.explode(F.sequence(F.col("node") * BRANCHES + 1, F.col("node") * BRANCHES + BRANCHES)).alias("node"))
     return ended
 
 
@@ -145,7 +159,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int
     copies.  Other columns are left out.
     """
     runs = runs_for(recall, similarity)
-    sets = write_table(docs.sparkSession, shingle_sets(docs.where("doc_id is not null"), width, runs * SPLITS)
+    sets = write_table(docs.sparkSession, shingle_sets(docs.where("doc_id is not null"), width, runs * TOKENS)
                        .withColumn("digest", F.md5("grams")), "shingle_sets")
     members = sets.where(F.size("tokens") > 0).select("doc_id", "digest", "tokens")
     alike = members.groupBy("digest").agg(F.min("doc_id").alias("chosen"), F.count("digest").alias("copies"),

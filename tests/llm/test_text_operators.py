@@ -162,6 +162,18 @@ def test_near_duplicate_classes_and_links(docs, rows, none, bucket):
         assert near_duplicates.near_duplicate_classes(none).count() == 0
 
 
+def test_pairs_in_large_buckets_are_found_as_surely_as_others(spark):
+    """Most shingles are common to all texts, so buckets are large and split again; only the two texts of a pair are near duplicates."""
+    pairs = 2500
+    common = " ".join(f"c{k}" for k in range(164))
+    text = lambda i: f"{common} {' '.join(f'p{i // 2}x{k}' for k in range(36))} {' '.join(f'd{i}x{k}' for k in range(24))}"
+    docs = spark.createDataFrame([(i, text(i)) for i in range(2 * pairs)], "doc_id long, text string")
+    got = near_duplicates.near_duplicate_classes(docs).groupBy("class_id", "n_links").count().collect()
+    assert all(r["class_id"] % 2 == 0 for r in got if r["count"] == 2) and {r["count"] for r in got} <= {1, 2}
+    found = sum(r["count"] == 2 and r["n_links"] == 1 for r in got)
+    assert found >= 0.998 * pairs
+
+
 def test_text_statistics_and_base_rules(docs, rows, none):
     got = by_id(quality.judge_documents(docs))
     for i, text in rows:
