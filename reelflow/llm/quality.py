@@ -4,7 +4,9 @@ Statistics of each whole text form a vector.  Per language and source, the
 minimum-covariance-determinant estimate describes the vectors of ordinary
 documents: the mean and covariance of the three quarters of documents that lie
 closest together, so a source full of junk doesn't shift what counts as
-ordinary.  A document far from it by Mahalanobis distance is rejected.
+ordinary.  Each source's estimate is blended with its language's, which counts
+for more the fewer documents the source has.  A document far from the blend by
+Mahalanobis distance is rejected.
 Everything runs as DataFrame expressions and grouped aggregates.
 """
 
@@ -22,6 +24,7 @@ BLANKS = " \t\n\x0b\x0c\r"
 BLANK, SYMBOL = r"[\x20\x09-\x0D]", r"[#*$%&|<>]"
 WINDOW = 5
 SALTS = 32
+SPREAD = 1000  # documents from which a group is spread over the salts
 
 # The vector: smoothed so that a handful of words can't look extreme, square roots to steady the
 # spread of shares.  Each has the least standard deviation it is judged by, since most ordinary
@@ -106,10 +109,21 @@ def _shape(groups: DataFrame) -> DataFrame:
     return groups.drop(*[f"c{i}{j}" for i in DIMS for j in range(i + 1)])
 
 
+def _salted(groups: DataFrame) -> DataFrame:
+    """Repeat groups of many documents (``n``) per salt, so that a source with most rows is many join keys."""
+    return groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(F.col("n") >= SPREAD, SALTS - 1).otherwise(0))))
+
+
+def _with_salt(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add to each row the salt under which ``_salted`` has its group."""
+    large = _salted(sizes.where(F.col("n") >= SPREAD))
+    return (rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(large, ["lang", "place", "salt"], "left")
+            .withColumn("salt", F.when(F.col("n").isNotNull(), F.col("salt")).otherwise(0)).drop("n"))
+
+
 def _distances(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add each row's squared Mahalanobis distance; salted, so that a source with most rows is many join keys."""
-    spread = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    rows = rows.join(spread, ["lang", "place", "salt"], "left")
+    """Add each row's squared Mahalanobis distance from its group."""
+    rows = rows.join(_salted(groups), ["lang", "place", "salt"], "left")
     for i in DIMS:
         rest = F.col(f"x{i}") - F.col(f"m{i}")
         for j in range(i):
@@ -120,52 +134,66 @@ def _distances(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def ordinary_vectors(rows: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimates per (lang, place): means m<i> and the covariance's factor l<i><j>.
+    """Minimum-covariance-determinant estimates per (lang, place): ``n`` documents, means m<i> and covariances c<i><j>.
 
     Starts from medians and quartile ranges; each step takes the ``CORE`` share
     of documents nearest to the estimate and estimates anew from those, which
     never enlarges the covariance's determinant.
     """
-    quartiles = rows.groupBy("lang", "place").agg(*[F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in DIMS])
+    quartiles = rows.groupBy("lang", "place").agg(F.count("x0").alias("n"), *[F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in DIMS])
     spread = lambda i: F.pow((F.get(f"q{i}", F.lit(2)) - F.get(f"q{i}", F.lit(0))) / 1.349, F.lit(2.0))
-    groups = _shape(quartiles.select("lang", "place", *[F.get(f"q{i}", F.lit(1)).alias(f"m{i}") for i in DIMS],
-                                     *[(spread(i) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in DIMS for j in range(i + 1)]))
+    groups = quartiles.select("lang", "place", "n", *[F.get(f"q{i}", F.lit(1)).alias(f"m{i}") for i in DIMS],
+                              *[(spread(i) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in DIMS for j in range(i + 1)])
     # covariances of the nearest documents are too small by a known factor
     cut = chi_square_cut(1 - CORE)
     inside = 1 - chi_square_tail(cut) - math.exp(-cut / 2) * (cut / 2) ** (len(VECTOR) // 2) / math.factorial(len(VECTOR) // 2)
     for _ in range(STEPS):
-        near = _distances(rows, groups.checkpoint())
-        limits = near.groupBy("lang", "place").agg(F.percentile_approx("distance", CORE, 1000).alias("m_limit"))
-        limits = limits.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        core = near.join(limits, ["lang", "place", "salt"]).where("distance <= m_limit")
-        groups = _shape(core.groupBy("lang", "place").agg(
-            *[F.avg(f"x{i}").alias(f"m{i}") for i in DIMS],
-            *[(F.covar_pop(f"x{i}", f"x{j}") * (CORE / inside)).alias(f"c{i}{j}") for i in DIMS for j in range(i + 1)]))
+        near = _distances(rows, _shape(groups).checkpoint())
+        limits = near.groupBy("lang", "place").agg(F.count("x0").alias("n"), F.percentile_approx("distance", CORE, 1000).alias("m_limit"))
+        core = near.join(_salted(limits), ["lang", "place", "salt"]).where("distance <= m_limit")
+        groups = core.groupBy("lang", "place").agg(
+            F.max("n").alias("n"), *[F.avg(f"x{i}").alias(f"m{i}") for i in DIMS],
+            *[(F.covar_pop(f"x{i}", f"x{j}") * (CORE / inside)).alias(f"c{i}{j}") for i in DIMS for j in range(i + 1)])
     return groups.checkpoint()
 
 
-def judge_documents(docs: DataFrame, tail: float = 1e-7, least_group: int = 200) -> DataFrame:
+def blend_with_language(sources: DataFrame, languages: DataFrame, borrowed: int) -> DataFrame:
+    """Each source's estimate as if ``borrowed`` ordinary documents of its language were added to its own.
+
+    The distance between the two means adds to the covariance, as it does when documents are pooled.
+    """
+    pairs = [(i, j) for i in DIMS for j in range(i + 1)]
+    moments = [f"m{i}" for i in DIMS] + [f"c{i}{j}" for i, j in pairs]
+    both = sources.join(F.broadcast(languages.select("lang", *[F.col(c).alias(f"all_{c}") for c in moments])), "lang")
+    own = F.col("n") / (F.col("n") + borrowed)
+    mean = lambda c: own * F.col(c) + (1 - own) * F.col(f"all_{c}")
+    apart = lambda i: F.col(f"m{i}") - F.col(f"all_m{i}")
+    return both.select("lang", "place", "n", *[mean(f"m{i}").alias(f"m{i}") for i in DIMS],
+                       *[(mean(f"c{i}{j}") + own * (1 - own) * apart(i) * apart(j)).alias(f"c{i}{j}") for i, j in pairs])
+
+
+def judge_documents(docs: DataFrame, tail: float = 1e-7, borrowed: int = 200) -> DataFrame:
     """One row per document: its statistics, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed`` marks texts of under 10 words or with over a fifth of
     their words in repeated windows.  The others are kept unless their vector
-    is farther from its group's ordinary vectors than a normal vector is with
-    chance ``tail``.  Sources with under ``least_group`` documents in a
-    language are judged together.  Rows without any group estimate are kept.
+    is farther from the ordinary vectors of their language and source than a
+    normal vector is with chance ``tail``.  Every source is estimated, however
+    small; its language's estimate counts as ``borrowed`` more documents.
     Null texts fail; repeated rows are judged alike; other columns are left out.
     """
     spark = docs.sparkSession
     stats = write_table(spark, text_statistics(docs), "text_statistics")
     stats = stats.withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
-    sizes = stats.where("not base_failed").groupBy("lang", "source").count().where(F.col("count") >= least_group)
-    sizes = sizes.select("lang", "source", F.col("source").alias("place"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    rows = (stats.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-            .join(sizes, ["lang", "source", "salt"], "left")
-            .withColumn("place", F.coalesce("place", F.lit("")))
-            .withColumns({f"x{i}": F.expr(f"cast({e} as double)") for i, (e, _) in enumerate(VECTOR.values())}))
-    groups = ordinary_vectors(rows.where("not base_failed").select("lang", "place", "salt", *[f"x{i}" for i in DIMS]))
+    rows = stats.withColumn("place", F.concat(F.lit("source "), "source")).withColumns(
+        {f"x{i}": F.expr(f"cast({e} as double)") for i, (e, _) in enumerate(VECTOR.values())})
+    good = rows.where("not base_failed").select("doc_id", "lang", "place", *[f"x{i}" for i in DIMS])
+    good = good.union(good.withColumn("place", F.lit("")))  # each document also counts for its whole language
+    sizes = good.groupBy("lang", "place").agg(F.count("x0").alias("n")).checkpoint()
+    groups = ordinary_vectors(_with_salt(good, sizes))
+    groups = _shape(blend_with_language(groups.where("place != ''"), groups.where("place = ''"), borrowed)).checkpoint()
     ordinary = F.coalesce(F.col("distance") <= chi_square_cut(tail), F.lit(True))
-    return _distances(rows, groups).select(
+    return _distances(_with_salt(rows, sizes), groups).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ordinary).alias("kept"), "distance")
 

@@ -195,3 +195,16 @@ def test_quality_rules_keep_clean_documents_and_reject_junk(spark, sf_dir):
     shares = {r["quality"]: r["kept"] for r in verdicts.groupBy("quality").agg({"kept": "count"}).withColumnRenamed("count(kept)", "kept").collect()}
     kept = {r["quality"]: r["n"] for r in verdicts.where("kept").groupBy("quality").count().withColumnRenamed("count", "n").collect()}
     assert kept[1] >= 0.99 * shares[1] and kept.get(0, 0) <= 0.1 * shares[0]
+
+
+def test_a_small_source_of_its_own_kind_is_judged_by_its_own_documents(spark):
+    """Texts made up for the test: prose, a small source of tables, and single texts full of symbols among the prose."""
+    rng = random.Random(3)
+    prose = lambda: [rng.choice("some words of plain prose that vary in their length considerably".split()) + str(rng.randint(0, 999))
+                     for _ in range(rng.randint(80, 200))]
+    table = lambda every: " ".join(w + " |" * (k % every == 0) for k, w in enumerate(prose()))
+    rows = [(i, " ".join(prose()), "en", f"prose{i % 6}") for i in range(600)]
+    rows += [(1000 + i, table(3), "en", "tables") for i in range(20)] + [(2000 + i, table(1), "en", f"prose{i}") for i in range(3)]
+    rows += [(3000, table(1), "en", "single")]
+    got = by_id(quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert all(r["kept"] == (i < 2000) for i, r in got.items()) and len(got) == len(rows)
