@@ -85,8 +85,9 @@ def mixture(docs: DataFrame, entropy: float = 0.95, max_repeats: float = 2.0, bu
     inside = Window.partitionBy("source", "pass", "block").orderBy(F.xxhash64("pass", "doc_id"), "doc_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     used = F.col("pass") * F.col("have") + F.col("before") + F.col("upto") - F.col("tokens")
+    # whole tokens against a rounded number: half a token of leeway, whatever the source's size; its first document always counts
     return (uses.withColumn("upto", F.sum("tokens").over(inside)).join(blocks, ["source", "pass", "block"])
-            .withColumn("position", used / F.col("want")).where("position < 1 - 1e-9")
+            .where(used < F.greatest(F.col("want") - 0.5, F.lit(0.5))).withColumn("position", used / F.col("want"))
             .select("doc_id", "source", "pass", "block", "position"))
 
 

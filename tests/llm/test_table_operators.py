@@ -31,6 +31,11 @@ def test_mixture_keeps_to_a_budget(spark):
     assert mixing.mixture(docs, budget=1000).count() == pytest.approx(100, abs=4)
 
 
+def test_mixture_uses_tiny_documents_of_huge_sources(spark):
+    docs = spark.createDataFrame([(i, "", "hot", 1 if i else 30_000_000_000) for i in range(21)], "doc_id long, text string, source string, n long")
+    assert mixing.mixture(docs, tokens=F.col("n")).select("doc_id").distinct().count() == 21
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(3000, 16)).astype(np.float32)
