@@ -4,22 +4,23 @@ Documents are written in the order of their ids, so files, stripes and row
 groups cover ranges of ids, and their minima, maxima and Bloom filters tell a
 reader which to skip.  ORC packs the ids themselves by run-length encoding.
 
-Texts are encoded by the tokenizers library.  No match of its pattern runs
-from a visible character into white space, so a text is cut there, and each
-task encodes every distinct piece once.
+Texts are encoded by the tokenizers library.  Its pattern starts a new match at
+a space before a visible character, so texts are cut there, and each worker
+encodes every distinct word once.
 """
 
 from __future__ import annotations
 
 import math
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from reelflow.llm.tables import read_corpus
 from reelflow.llm.tables import tokenizer_file as tokenizer_path
 from reelflow.llm.words import row_slices, text_buffers
 from reelflow.operators.ordering import with_exclusive_prefix_sums
+from reelflow.plans.common import write_table
 from reelflow.session import new_output_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -34,14 +36,15 @@ END_ID = 2
 FILE_BYTES = 64 << 20  # of text in a file, about
 STRIPE_BYTES = 16 << 20
 INDEXED_DOCS = 1000  # documents to a row group, the smallest range that a reader can skip
-KEPT_CHARS = 16 << 20  # of pieces a task remembers before it starts anew
+KEPT_CHARS = 16 << 20  # of words a worker remembers before it starts anew
+SLICE_BYTES = 8 << 20
 
-# \x1c-\x1f are white space to Python's patterns but not to the tokenizer's.
-_PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# Here a space doesn't start a match: it lies between two white characters, or between one and the end.
+_UNCUT = r"[\s\x0B\x85\pZ] (?:[\s\x0B\x85\pZ]|$)"
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of pieces met before."""
+class WordEncoder:
+    """Encodes texts word by word and remembers the ids of words met before; a word begins with its space."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
@@ -58,37 +61,51 @@ class PieceEncoder:
         self.known: dict[str, int] = {}
         self.ids, self.starts, self.chars = np.zeros(0, np.int32), np.zeros(1, np.int64), 0
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces; those that begin with white space and end visibly go through the tokenizer as one text."""
-        joined = [p for p in pieces if p[0].isspace() and not p[-1].isspace()]
-        single = [p for p in pieces if not (p[0].isspace() and not p[-1].isspace())]
-        ids = np.array(self._encode(["".join(joined)])[0], np.int32)
-        bytes_before = np.cumsum([len(p.encode()) for p in joined])
-        ends = np.searchsorted(np.cumsum(self.widths[ids]), bytes_before) + 1 if joined else np.zeros(0, np.int64)
-        others = self._encode(single)
-        flat = np.fromiter(chain.from_iterable(others), np.int32)
-        other_ends = len(ids) + np.cumsum([len(x) for x in others], dtype=np.int64)
-        self.known.update(zip(joined + single, range(len(self.known), len(self.known) + len(pieces)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.concatenate([ends, other_ends]).astype(np.int64)])
-        self.ids = np.concatenate([self.ids, ids, flat])
-        self.chars += sum(map(len, pieces))
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's end."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.cumsum([len(x) for x in found], dtype=np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, given without their space; those that begin and end visibly go through the tokenizer as one text."""
+        solid = [bool(w) and not (w[0].isspace() or w[-1].isspace()) for w in words]
+        joined, single = list(compress(words, solid)), [w for w, x in zip(words, solid, strict=True) if not x]
+        ids, _ = self._encode([" " + " ".join(joined)] if joined else [])
+        ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([len(w.encode()) + 1 for w in joined], dtype=np.int64)) + 1
+        more_ids, more_ends = self._encode([" " + w for w in single])
+        self.known.update(zip(joined + single, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.starts = np.concatenate([self.starts, len(self.ids) + ends, len(self.ids) + len(ids) + more_ends])
+        self.ids = np.concatenate([self.ids, ids, more_ids])
+        self.chars += sum(map(len, words))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         if self.chars > KEPT_CHARS:
             self.forget()
-        parts = [_PIECE.findall(t) for t in texts]
-        if new := [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in self.known]:
+        uncut = pc.match_substring_regex(texts, _UNCUT)
+        split = pc.split_pattern(pc.if_else(uncut, "", texts), " ")
+        words, per_text = split.flatten(), split.value_lengths().to_numpy()
+        first = np.cumsum(per_text) - per_text  # a text's first word has no space before it; an uncut text counts as one
+        heads, head_ends = self._encode(pc.if_else(uncut, texts, words.take(pa.array(first))).to_pylist())
+        later = np.ones(len(words), bool)
+        later[first] = False
+        coded = words.filter(pa.array(later)).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if new := [w for w in distinct if w not in self.known]:
             self._learn(new)
-        per_text = np.array([len(p) for p in parts], np.int64)
-        codes = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, int(per_text.sum()))
-        lengths = self.starts[codes + 1] - self.starts[codes]
-        ends = np.cumsum(lengths)
-        at = np.repeat(self.starts[codes] - (ends - lengths), lengths) + np.arange(int(lengths.sum()))
-        return self.ids[at], np.diff(np.r_[0, ends][np.r_[0, np.cumsum(per_text)]])
+        code = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        starts, ends = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        starts[later], ends[later] = self.starts[code], self.starts[code + 1]
+        starts[first], ends[first] = len(self.ids) + np.r_[0, head_ends[:-1]], len(self.ids) + head_ends
+        lengths = ends - starts
+        upto = np.cumsum(lengths)
+        at = np.repeat(starts - (upto - lengths), lengths) + np.arange(int(lengths.sum()))
+        return np.concatenate([self.ids, heads])[at], np.diff(np.r_[0, upto][np.r_[0, np.cumsum(per_text)]])
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    return WordEncoder(tokenizer_file)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID) -> None:
@@ -103,12 +120,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def run(batches):
-        encoder = PieceEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).fill_null("")
             _, offsets = text_buffers(texts)
-            for a, b in row_slices(offsets):
-                tokens, counts = encoder.encode(texts.slice(a, b - a).to_pylist())
+            for a, b in row_slices(offsets, SLICE_BYTES):
+                tokens, counts = encoder.encode(texts.slice(a, b - a))
                 ends = np.cumsum(counts)
                 lists = pa.ListArray.from_arrays(np.r_[0, ends + np.arange(1, b - a + 1)].astype(np.int32), np.insert(tokens, ends, end_id))
                 yield pa.RecordBatch.from_arrays([ids.slice(a, b - a), lists], ["doc_id", "token_ids"])
@@ -139,6 +156,7 @@ def token_positions(files: DataFrame) -> DataFrame:
                                              ["doc_id", "n_tokens", "ids_crc32"])
 
     sizes = files.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long")
+    sizes = write_table(files.sparkSession, sizes, "token_sizes")  # sorting reads its input twice, and the files should be read once
     order = [F.asc_nulls_first("doc_id"), F.col("n_tokens"), F.col("ids_crc32")]
     return with_exclusive_prefix_sums(sizes, order, ["n_tokens"]).select("doc_id", F.col("n_tokens_before").alias("start"), "n_tokens", "ids_crc32")
 
