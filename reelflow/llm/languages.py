@@ -11,8 +11,6 @@ grouped aggregates over what the texts alone suggest.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,43 +21,49 @@ from reelflow.llm.words import row_slices, text_buffers
 from reelflow.plans.common import write_table
 
 SAMPLE_DOCS = 1000  # labelled documents per language that the trigram model is fitted on, about
-LANGUAGES = 200  # most languages a model tells apart: the ones with most labelled documents
-CELLS = 1 << 16
+MODEL_CELLS = 1 << 24  # of all languages together; the more there are, the fewer each has
+MOST_CELLS = 1 << 16
 SURE_TRIGRAMS = 60  # trigrams of one text repeat each other's evidence; a text counts as this many at most
 SMOOTHING = 5.0  # rows that a wider group's shares count as in a host's or domain's
 SALTS = 32
+SPREAD = 10_000  # rows of one host, suffix or declared language from which its rows are spread over several tasks
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 
 
-def trigram_cells(data: np.ndarray) -> np.ndarray:
-    """A cell for each three bytes in a row, A-Z lower-cased."""
+def trigram_cells(data: np.ndarray, cells: int) -> np.ndarray:
+    """One of ``cells`` (a power of 2) cells for each three bytes in a row, A-Z lower-cased."""
     low = _FOLD[data]
     packed = low[:-2] << np.uint32(16) | low[1:-1] << np.uint32(8) | low[2:]
-    return (packed * np.uint32(2654435761)) >> np.uint32(16)
+    return (packed * np.uint32(2654435761)) >> np.uint32(33 - cells.bit_length())
 
 
 def fit_trigrams(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[list[str], np.ndarray]:
-    """Languages and their log-probabilities per cell, fitted on about ``sample_docs`` documents (lang, doc_id, text) each."""
+    """Languages and their log-probabilities per cell, fitted on about ``sample_docs`` documents (lang, doc_id, text) each.
+
+    Every labelled language takes part.  Without labelled documents there are none.
+    """
     labelled = labelled.where("lang is not null and doc_id is not null and text is not null")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    sizes = labelled.groupBy("lang").count().collect()
+    n_cells = min(MOST_CELLS, 1 << (MODEL_CELLS // max(1, len(sizes))).bit_length() - 1)
     share = lambda n: int(min(1.0, sample_docs / n) * (1 << 62))
-    picked = [(F.col("lang") == r["lang"]) & (F.shiftrightunsigned(F.xxhash64("doc_id"), 2) < share(r["count"])) for r in sizes]
+    shares = F.create_map(*[x for r in sizes for x in (F.lit(r["lang"]), F.lit(share(r["count"])))]) if sizes else F.lit(None).cast("map<string,bigint>")
+    picked = F.shiftrightunsigned(F.xxhash64("doc_id"), 2) < F.element_at(shares, F.col("lang"))
 
     def count(table: pa.Table) -> pa.Table:
         data, _ = text_buffers(table["text"])
-        cells = np.bincount(trigram_cells(data), minlength=CELLS) if len(data) > 2 else np.zeros(CELLS, np.int64)
+        cells = np.bincount(trigram_cells(data, n_cells), minlength=n_cells) if len(data) > 2 else np.zeros(n_cells, np.int64)
         return pa.table({"lang": table["lang"][:1], "cells": pa.array([cells.astype("<i8").tobytes()], pa.binary())})
 
     part = F.pmod(F.hash("doc_id"), F.lit(16))  # a language's sample is counted in parts of bounded size
-    rows = (labelled.where(reduce(Column.__or__, picked, F.lit(False))).select("lang", part.alias("part"), "text")
+    rows = (labelled.where(picked).select("lang", part.alias("part"), "text")
             .groupBy("lang", "part").applyInArrow(count, "lang string, cells binary").toLocalIterator())
     counts: dict[str, np.ndarray] = {}
     for r in rows:
         counts[r["lang"]] = counts.get(r["lang"], 0) + np.frombuffer(r["cells"], "<i8")
     langs = sorted(counts)
-    table = np.array([counts[x] for x in langs], float).reshape(len(langs), CELLS) + 0.1
+    table = np.array([counts[x] for x in langs], float).reshape(len(langs), n_cells) + 0.1
     return langs, np.log(table / table.sum(1, keepdims=True)).astype(np.float32)
 
 
@@ -75,7 +79,7 @@ def text_evidence(records: DataFrame, model: np.ndarray) -> DataFrame:
                 part, at = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
                 if len(part) < 3:
                     continue
-                cells, n = trigram_cells(part), np.maximum(np.diff(at) - 2, 0)
+                cells, n = trigram_cells(part, model.shape[1]), np.maximum(np.diff(at) - 2, 0)
                 ends = at[:-1] + n
                 for k, logs in enumerate(model):
                     sums = np.concatenate([[0.0], np.cumsum(logs[cells], dtype=np.float64)])
@@ -101,9 +105,11 @@ def _totals(rows: DataFrame, key: str, n: int) -> DataFrame:
 
 
 def _attach(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Left join on a key that may hold most rows: the groups are repeated per salt, the rows spread over salts."""
-    spread = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.join(spread, [key, "salt"], "left")
+    """Left join on a key that may hold most rows: groups of many rows (``size``) are repeated per salt, their rows spread over salts."""
+    spread = groups.withColumn("own_salt", F.explode(F.sequence(F.lit(0), F.when(F.col("size") >= SPREAD, SALTS - 1).otherwise(0)))).drop("size")
+    large = spread.where("own_salt > 0").select(key, F.col("own_salt").alias("salt"), F.lit(True).alias("large"))
+    return rows.join(large, [key, "salt"], "left").withColumn("own_salt", F.when(F.col("large"), F.col("salt")).otherwise(0)).drop("large").join(
+        spread, [key, "own_salt"], "left").drop("own_salt")
 
 
 def identify_languages(records: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame:
@@ -113,8 +119,13 @@ def identify_languages(records: DataFrame, langs: list[str], model: np.ndarray)
     ``suffix`` (last part of the address), ``domain`` and ``host``; any may be
     null and then says nothing.  Empty texts are judged by the other evidence.
     Ties go to the language that is first by name.  Repeated rows get the same answer.
+    Without any language to choose from, the answers are null.
     """
     n = len(langs)
+    if not n:
+        keys = [c for c in records.columns if c not in ("text", "markup", "suffix", "domain", "host")]
+        nothing = F.lit(None)
+        return records.select(*keys, nothing.cast("string").alias("lang"), nothing.cast("double").alias("probability"), nothing.cast("string").alias("text_lang"))
     evidence = write_table(records.sparkSession, text_evidence(records, model), "language_evidence")
     keys = [c for c in records.columns if c not in ("text", "markup", "suffix", "domain", "host")]
     rows = evidence.withColumn("likely", _shares(F.col("evidence"))).withColumn(
@@ -123,18 +134,19 @@ def identify_languages(records: DataFrame, langs: list[str], model: np.ndarray)
     total = sum(overall) or 1.0
     base = F.array(*[F.lit((x + 1.0) / (total + n)) for x in overall])
     counts = F.array(*[F.lit(float(x)) for x in overall])
+    sum_of = lambda held: F.aggregate(held, F.lit(0.0), lambda a, b: a + b)
     smoothed = lambda held, wider: F.zip_with(held, wider, lambda h, w: (h + SMOOTHING * w) / (
-        F.aggregate(held, F.lit(0.0), lambda a, b: a + b) + SMOOTHING))
+        sum_of(held) + SMOOTHING))
     domains = _totals(rows, "domain", n).select("domain", smoothed(F.col("held"), base).alias("domain_shares"))
     hosts = rows.where("host is not null").groupBy("host").agg(
         F.min("domain").alias("domain"), *[F.sum(F.get("likely", F.lit(k))).alias(f"n{k}") for k in range(n)])
     hosts = hosts.withColumn("held", F.array(*[f"n{k}" for k in range(n)])).join(domains, "domain", "left").select(
-        "host", smoothed(F.col("held"), F.coalesce("domain_shares", base)).alias("prior"))
+        "host", smoothed(F.col("held"), F.coalesce("domain_shares", base)).alias("prior"), sum_of(F.col("held")).alias("size"))
     rows = _attach(rows, hosts, "host")
     logs = F.zip_with("evidence", F.coalesce("prior", base), lambda x, p: x + F.log(p))
     for key in ("markup", "suffix"):  # how much more often than overall a language comes with this value
-        seen = _totals(rows, key, n).withColumn("all", F.aggregate("held", F.lit(0.0), lambda a, b: a + b)).select(
-            key, F.zip_with("held", counts, lambda h, c: F.log((h + SMOOTHING * F.col("all") / total) / (c + SMOOTHING))).alias(f"{key}_logs"))
+        seen = _totals(rows, key, n).withColumn("size", sum_of(F.col("held"))).select(
+            key, "size", F.zip_with("held", counts, lambda h, c: F.log((h + SMOOTHING * F.col("size") / total) / (c + SMOOTHING))).alias(f"{key}_logs"))
         rows = _attach(rows, seen, key)
         logs = F.zip_with(logs, F.coalesce(f"{key}_logs", F.array_repeat(F.lit(0.0), n)), lambda x, y: x + y)
     names = F.array(*map(F.lit, langs))

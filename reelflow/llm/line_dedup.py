@@ -1,11 +1,11 @@
 """Drop lines that many documents repeat, keeping each in one document.
 
 Documents are dealt to blocks.  A first pass counts, per distinct line, the
-documents holding it and notes which blocks do; a line found often enough is
-then sent once to each of those blocks, not to every document.  Each block
-indexes the lines it was sent by a minimal perfect hash over compact
-fingerprint, count and keeper arrays, which its documents probe.  However
-common a line is, a block receives it once.
+documents holding it in each block and in all, and sends every block the
+counts of its own lines.  A block indexes them by a minimal perfect hash over
+compact fingerprint, count and keeper arrays; its documents probe the arrays
+to learn which of their lines are common.  However common a line is, a block
+receives it once.
 """
 
 from __future__ import annotations
@@ -29,24 +29,25 @@ def line_key(line: str, min_chars: int) -> int | None:
 
 
 class LineIndex:
-    """Perfect-hash index over lines: a fingerprint, a document count and the document that keeps the line."""
+    """Perfect-hash index over lines: a 4-byte fingerprint, the number of documents and the one that keeps the line."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, keepers: np.ndarray):
         self.hash = PerfectHash(keys)
         at = self.hash.index(keys)
-        self.fingerprints, self.counts, self.keepers = (np.empty_like(x) for x in (keys, counts, keepers))
-        self.fingerprints[at], self.counts[at], self.keepers[at] = keys, counts, keepers
+        self.fingerprints, self.counts, self.keepers = np.empty(len(keys), np.uint32), np.empty(len(keys), np.int64), np.empty(len(keys), np.int64)
+        self.fingerprints[at], self.counts[at], self.keepers[at] = keys >> np.uint64(32), counts, keepers
 
-    def keeper_of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each key is indexed, and the id of the document that keeps it."""
-        if not len(self.fingerprints):
-            return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many documents hold each line, none for a line not indexed, and the id of the one that keeps it."""
+        if not len(self.counts):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
         at = self.hash.index(keys)
-        return (at >= 0) & (self.fingerprints[at] == keys), self.keepers[at]
+        known = (at >= 0) & (self.fingerprints[at] == keys >> np.uint64(32))
+        return np.where(known, self.counts[at], 0), self.keepers[at]
 
 
-def common_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
-    """Rows (block, line, n_docs, keeper): lines held by ``min_docs`` documents, once for each block that holds them."""
+def line_counts(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Rows (block, line, n_docs, keeper): the documents that hold a line, in all blocks, once for each block that has it."""
     def lines(batches):
         for batch in batches:
             ids, keys, blocks = [], [], []
@@ -62,8 +63,7 @@ def common_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     held = (docs.select("block", "doc_id", "text").mapInArrow(lines, "block int, line long, doc_id long")
             .groupBy("line", "block").agg(F.count("doc_id").alias("n"), F.max("doc_id").alias("last")))
     line = Window.partitionBy("line")
-    return (held.select("block", "line", F.sum("n").over(line).alias("n_docs"), F.max("last").over(line).alias("keeper"))
-            .where(F.col("n_docs") >= min_docs))
+    return held.select("block", "line", F.sum("n").over(line).alias("n_docs"), F.max("last").over(line).alias("keeper"))
 
 
 def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
@@ -82,9 +82,9 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     block, _ = text_blocks(docs, block_bytes=block_bytes)
     dealt = docs.withColumn("block", block)
 
-    def prune(texts: pa.Table, common: pa.Table) -> pa.Table:
-        index = LineIndex(common["line"].to_numpy().view(np.uint64), common["n_docs"].to_numpy(),
-                          common["keeper"].to_numpy())
+    def prune(texts: pa.Table, lines_held: pa.Table) -> pa.Table:
+        index = LineIndex(lines_held["line"].to_numpy().view(np.uint64), lines_held["n_docs"].to_numpy(),
+                          lines_held["keeper"].fill_null(-1).to_numpy())
         ids = texts["doc_id"].to_pylist()
         kept, n_lines, n_dropped = [], [], []
         for doc, text in zip(ids, texts["text"], strict=True):
@@ -92,8 +92,8 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
             keyed = [(i, key) for i, x in enumerate(lines) if (key := line_key(x, min_chars)) is not None]
             n_lines.append(len(lines))
             if keyed:
-                known, keeper = index.keeper_of(np.array([k for _, k in keyed], np.uint64))
-                gone = {i for (i, _), hit in zip(keyed, known & (keeper != (-1 if doc is None else doc)), strict=True)
+                counts, keeper = index.look_up(np.array([k for _, k in keyed], np.uint64))
+                gone = {i for (i, _), hit in zip(keyed, (counts >= min_docs) & (keeper != (-1 if doc is None else doc)), strict=True)
                         if hit}
                 if gone:
                     lines = [x for i, x in enumerate(lines) if i not in gone]
@@ -102,8 +102,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(kept, pa.string()),
                          "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())})
 
-    common = common_lines(dealt, min_chars, min_docs)
-    return (dealt.groupBy("block").cogroup(common.groupBy("block"))
+    return (dealt.groupBy("block").cogroup(line_counts(dealt, min_chars).groupBy("block"))
             .applyInArrow(prune, "doc_id long, text string, n_lines long, n_dropped long"))
 
 

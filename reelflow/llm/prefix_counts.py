@@ -14,6 +14,7 @@ fits in 4,096 tokens?") without encoding anything again.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +30,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 SPACE = "▁"  # how the vocabulary writes a space
 KEPT_WORDS = 500_000  # distinct words a task remembers before it starts anew
+KEPT_CHARS = 64 << 20  # and their characters
+SLICE_CHARS = 1 << 16
+LONG_WORD = 64  # longer words are walked one by one, shorter ones side by side
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _MARK = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,16 +73,18 @@ class PrefixCounter:
         return [token] if token < self.size else [self.model.piece_to_id(f"<0x{b:02X}>")
                                                   for b in chr(token - self.size).encode("utf-8", "replace")]
 
+    def _stays(self, pair: int) -> bool:
+        a, b = pair >> 32, pair & 0xFFFFFFFF
+        text = lambda t: self.pieces[t] if t < self.size else chr(t - self.size)
+        # a line break never merges, so it shields the pair from the space put before every text
+        return self.model.encode("\n" + text(a) + text(b))[2:] == self._ids(a) + self._ids(b)
+
     def _judge(self, pairs: np.ndarray) -> np.ndarray:
-        """Whether each (left, right) token pair, packed in one integer, is what its own text encodes to."""
+        """Whether each (left, right) token pair, packed in one integer, is what its own text encodes to; new pairs are remembered."""
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         new = np.unique(pairs[self.pairs[at] != pairs])
         if len(new):
-            split = [(int(p) >> 32, int(p) & 0xFFFFFFFF) for p in new]
-            text = lambda t: self.pieces[t] if t < self.size else chr(t - self.size)
-            # a line break never merges, so it shields the pair from the space put before every text
-            found = self.model.encode(["\n" + text(a) + text(b) for a, b in split], num_threads=1)
-            good = [ids[2:] == self._ids(a) + self._ids(b) for ids, (a, b) in zip(found, split, strict=True)]
+            good = list(map(self._stays, new.tolist()))
             where = np.searchsorted(self.pairs, new)
             self.pairs, self.apart = np.insert(self.pairs, where, new), np.insert(self.apart, where, good)
             at = np.searchsorted(self.pairs, pairs)
@@ -86,11 +92,12 @@ class PrefixCounter:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.fits: dict[int, bool] = {}  # pairs met in long words, and whether they stay apart
         self.known_steps, self.known_starts = np.zeros(0, np.int16), np.zeros(1, np.int64)
 
     def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Steps of all words kept, and where each of ``words`` begins and ends among them; words met before are reused."""
-        if len(self.known) > KEPT_WORDS:
+        if len(self.known) > KEPT_WORDS or len(self.known_steps) > KEPT_CHARS or len(self.fits) > KEPT_WORDS:
             self.forget()
         new = [w for w in words if w not in self.known]
         steps, starts = self.steps([SPACE + w for w in new])
@@ -100,6 +107,49 @@ class PrefixCounter:
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         return self.known_steps, self.known_starts[at], self.known_starts[at + 1]
 
+    def _tokens(self, spans: Spans, points: np.ndarray, stops: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The token written with the ``size`` characters before each stop, or -1; every single character has one."""
+        hashes = spans.hashes(stops - size, stops)
+        token = np.full(len(hashes), -1, np.int64)
+        maybe = np.flatnonzero(self.may_be_piece[hashes >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self.piece_hashes, hashes[maybe]), len(self.piece_hashes) - 1)
+        token[maybe] = np.where(self.piece_hashes[at] == hashes[maybe], self.piece_ids[at], -1)
+        unknown = (size == 1) & (token < 0)
+        token[unknown] = self.size + points[stops[unknown] - 1]
+        return token
+
+    def _cost(self, token: np.ndarray) -> np.ndarray:
+        """Ids that a token stands for: one, or one a byte for a character outside the vocabulary."""
+        point = token - self.size
+        return 1 + (point >= 0x80) + (point >= 0x800) + (point >= 0x10000)
+
+    def _walk(self, spans: Spans, points: np.ndarray, begin: int, end: int, count: np.ndarray) -> None:
+        """Fill in the counts of one long word, character by character, from the pieces that end at each."""
+        last, counts = array("q", [-1]), array("q", [0])
+        for a in range(begin, end, SLICE_CHARS):
+            b = min(a + SLICE_CHARS, end)
+            stops = np.repeat(np.arange(a + 1, b + 1), self.longest)
+            size = np.tile(np.arange(self.longest, 0, -1), b - a)
+            inside = stops - size >= begin
+            stops, size = stops[inside], size[inside]
+            token = self._tokens(spans, points, stops, size)
+            ends_here = token >= 0
+            stops, size, token = stops[ends_here] - begin, size[ends_here], token[ends_here]
+            for stop, n, own, cost in zip(stops.tolist(), size.tolist(), token.tolist(), self._cost(token).tolist(), strict=True):
+                if stop < len(last):
+                    continue  # settled by a longer piece
+                before = last[stop - n]
+                if before >= 0:
+                    pair = before << 32 | own
+                    fits = self.fits.get(pair)
+                    if fits is None:
+                        fits = self.fits[pair] = self._stays(pair)
+                    if not fits:
+                        continue
+                last.append(own)
+                counts.append(counts[stop - n] + cost)
+        count[begin:end] = np.frombuffer(counts, np.int64)[1:]
+
     def steps(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each character of each word: the tokens its prefix has more than the one before; and where words begin."""
         points, starts = _characters(words)
@@ -107,19 +157,14 @@ class PrefixCounter:
         spans = Spans(points * _MARK)
         last = np.full(len(points) + 1, -1, np.int64)  # last token and count of the prefix that ends at a character
         count = np.zeros(len(points) + 1, np.int32)
-        by_length = np.argsort(-lengths, kind="stable")
-        active = np.searchsorted(-lengths[by_length], -np.arange(1, lengths.max(initial=0) + 1), "right")
+        short = np.where(lengths > LONG_WORD, 0, lengths)
+        by_length = np.argsort(-short, kind="stable")
+        active = np.searchsorted(-short[by_length], -np.arange(1, short.max(initial=0) + 1), "right")
         for end, n in enumerate(active, 1):
             stop = starts[by_length[:n]] + end
             sizes = np.arange(min(end, self.longest), 0, -1)
             stops, size = np.repeat(stop, len(sizes)), np.tile(sizes, n)
-            hashes = spans.hashes(stops - size, stops)
-            token = np.full(len(hashes), -1, np.int64)
-            maybe = np.flatnonzero(self.may_be_piece[hashes >> np.uint64(44)])
-            at = np.minimum(np.searchsorted(self.piece_hashes, hashes[maybe]), len(self.piece_hashes) - 1)
-            token[maybe] = np.where(self.piece_hashes[at] == hashes[maybe], self.piece_ids[at], -1)
-            unknown = (size == 1) & (token < 0)
-            token[unknown] = self.size + points[stops[unknown] - 1]
+            token = self._tokens(spans, points, stops, size)
             ok = np.flatnonzero(token >= 0)
             whole = size[ok] == end
             before = np.where(whole, -1, last[stops[ok] - size[ok] - 1])
@@ -128,9 +173,9 @@ class PrefixCounter:
             pick = ok[fits]
             out = stops[pick] - 1
             last[out] = token[pick]
-            point = token[pick] - self.size  # of a character written as bytes, one token each; else negative
-            cost = 1 + (point >= 0x80) + (point >= 0x800) + (point >= 0x10000)
-            count[out] = cost + np.where(size[pick] == end, 0, count[out - size[pick]])
+            count[out] = self._cost(token[pick]) + np.where(size[pick] == end, 0, count[out - size[pick]])
+        for word in np.flatnonzero(lengths > LONG_WORD):
+            self._walk(spans, points, int(starts[word]), int(starts[word + 1]), count)
         steps = np.diff(count[:-1], prepend=np.int32(0))
         heads = starts[:-1]
         steps[heads] = count[heads]

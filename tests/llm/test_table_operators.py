@@ -36,6 +36,30 @@ def test_mixture_uses_tiny_documents_of_huge_sources(spark):
     assert mixing.mixture(docs, tokens=F.col("n")).select("doc_id").distinct().count() == 21
 
 
+def test_the_share_reranked_follows_the_data():
+    rng = np.random.default_rng(5)
+    flat, wide = (rng.normal(size=(3000, n)) for n in (4, 400))
+    shares = [neighbours.share_needed(x, x[-256:], 10) for x in (flat, wide)]
+    assert shares[0] < 0.1 < 0.4 < shares[1] <= 1
+
+
+@pytest.mark.parametrize("size", [64, 768])
+def test_neighbours_in_several_blocks_and_query_batches(spark, monkeypatch, size):
+    monkeypatch.setattr(neighbours, "BLOCK", 1500)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 20)
+    points = np.random.default_rng(size).normal(size=(6000, size)).astype(np.float32)
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found, wide, hits = {}, points.astype(float), 0
+    for r in neighbours.nearest_neighbours(rows).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    for q, got in found.items():
+        away = ((wide - wide[q]) ** 2).sum(1)
+        away[q] = np.inf
+        hits += len(got & set(np.argsort(away)[:10].tolist()))
+        assert len(got) == 10
+    assert len(found) == 60 and hits >= 0.9 * 600
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(3000, 16)).astype(np.float32)
@@ -96,6 +120,43 @@ def test_language_on_documents_the_model_has_not_seen(spark, sf_dir):
     assert got.selectExpr("avg(int(lang = truth))").first()[0] > 0.97
 
 
+def test_languages_without_labels_and_with_many(spark, monkeypatch):
+    """Texts made up for the test: thirty languages of one word each, in a model with room for four at full size."""
+    monkeypatch.setattr(languages, "MODEL_CELLS", 1 << 18)
+    schema = "doc_id long, lang string, text string, source string"
+    for rows in ([], [(1, None, "some text", "s"), (2, None, None, None)]):
+        docs = spark.createDataFrame(rows, schema)
+        langs, model = languages.fit_trigrams(docs)
+        got = languages.identify_languages(languages.document_records(docs), langs, model).collect()
+        assert langs == [] and sorted(r["doc_id"] for r in got) == [r[0] for r in rows] and all(r["lang"] is None for r in got)
+    word = lambda k: hashlib.md5(str(k).encode()).hexdigest()
+    docs = spark.createDataFrame([(i, f"l{i % 30}", f"{word(i % 30)} " * 5, None) for i in range(120)], schema)
+    langs, model = languages.fit_trigrams(docs)
+    few = docs.where("doc_id < 40")
+    got = languages.identify_languages(languages.document_records(few), langs, model).join(few.select("doc_id", F.col("lang").alias("truth")), "doc_id")
+    assert len(langs) == 30 and model.shape == (30, 1 << 13) and got.where("lang = truth").count() == 40
+
+
+def test_host_evidence_follows_bayes_rule(spark, monkeypatch):
+    """One text says nothing, so its language is that of its host; small and large hosts are treated alike."""
+    model = np.log(np.full((2, 1 << 16), 0.01))
+    model[0, languages.trigram_cells(np.frombuffer(b"aaa", np.uint8), 1 << 16)] = np.log(0.9)
+    model[1, languages.trigram_cells(np.frombuffer(b"bbb", np.uint8), 1 << 16)] = np.log(0.9)
+    rows = [(i, "aaa" if i % 2 else "bbb", "odd" if i % 2 else "even") for i in range(60)] + [(100, "zzz", "odd"), (101, None, "even"), (102, "zzz", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    answers = []
+    for spread in (10, 10_000):
+        monkeypatch.setattr(languages, "SPREAD", spread)
+        got = {r["doc_id"]: r for r in languages.identify_languages(languages.document_records(docs), ["x", "y"], model).collect()}
+        answers.append({i: (r["lang"], round(r["probability"], 9)) for i, r in got.items()})
+    assert answers[0] == answers[1] and len(answers[0]) == 63
+    sure = 0.9 / 0.91
+    odd = 30 * sure + 0.5, 30 * (1 - sure) + 0.5  # expected rows per language on host "odd": its own and the silent text's halves
+    total = 31.5, 31.5
+    prior = [(odd[k] + 5 * (total[k] + 1) / 65) / (31 + 5) for k in (0, 1)]
+    assert answers[0][100] == ("x", round(prior[0] / sum(prior), 9)) and answers[0][101][0] == "y"
+
+
 def test_declared_language_and_host_decide_where_the_text_does_not(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     langs, model = languages.fit_trigrams(docs)

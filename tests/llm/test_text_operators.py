@@ -88,6 +88,16 @@ def test_token_counts_of_texts_and_all_their_prefixes(docs, rows, none):
     assert prefix_counts.prefix_counts(none, file).count() == 0
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdefghijklmnopqrstuvwxyz", "日本語中文的是不了人", "aé\U0001F600日\n.", "x"])
+def test_token_counts_of_long_unbroken_texts(letters):
+    counter, rng = prefix_counts.PrefixCounter(tokenizer_file(prefix_counts.MODEL_FILE)), random.Random(6)
+    text = "".join(rng.choice(letters) for _ in range(400))
+    steps, _ = counter.steps([prefix_counts.SPACE + text])
+    assert np.cumsum(steps)[1:].tolist() == [len(counter.model.encode(text[:n + 1])) for n in range(len(text))]
+    text = "".join(rng.choice(letters) for _ in range(200_000))  # takes minutes if done with array calls for every character
+    assert counter.steps([prefix_counts.SPACE + text])[0].sum(dtype=int) == len(counter.model.encode(text))
+
+
 def test_perfect_hash_is_minimal_and_perfect():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 5000, dtype=np.uint64))
     assert sorted(PerfectHash(keys).index(keys)) == list(range(len(keys)))
