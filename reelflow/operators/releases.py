@@ -30,13 +30,14 @@ def series_name(title: Column) -> Column:
 def film_series(catalog: DataFrame) -> DataFrame:
     """Every film of a series of two or more, with its money against the instalment before it.
 
-    Films without an existing release date are left out, and a film listed
+    Rows without an existing release date are left out, and a film still listed
     more than once counts by its row with the most votes.  Remakes under one
     title count as instalments.
     """
-    films = first_of_each(catalog, "movie_id", [F.col("vote_count").desc(), *map(F.col, catalog.columns)]).select(
+    dated = catalog.where(iso_date(F.col("release_date")).isNotNull())
+    films = first_of_each(dated, "movie_id", [F.col("vote_count").desc(), *map(F.col, catalog.columns)]).select(
         "movie_id", series_name(F.col("title")).alias("series"), "title", iso_date(F.col("release_date")).alias("release_date"),
-        "budget_millions", "revenue_millions").where("release_date is not null and series != ''")
+        "budget_millions", "revenue_millions").where("series != ''")
     in_order = Window.partitionBy("series").orderBy("release_date", "movie_id")
     placed = films.select(
         "movie_id", "series", F.row_number().over(in_order).alias("instalment"), "title", "release_date",

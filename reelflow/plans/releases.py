@@ -27,10 +27,10 @@ FILM_SERIES_SQL = with_catalog(rf"""
 , f AS (SELECT movie_id, title, {_DATE_SQL} AS released, budget_millions AS b, revenue_millions AS r,
                regexp_replace({normalized_title_sql("split_part(title, ':', 1)")},
                  ' ([2-9]|1[0-9]|20|ii|iii|iv|v|vi|vii|viii|ix|x|xi|xii|xiii|xiv|xv|xvi|xvii|xviii|xix|xx)$', '') AS series
-        FROM catalog
+        FROM catalog WHERE released IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY vote_count DESC, catalog NULLS FIRST) = 1)
 SELECT movie_id, series, row_number() OVER w AS instalment, title, released, b, r, b / lag(b) OVER w, r / lag(r) OVER w
-FROM f WHERE released IS NOT NULL AND series <> ''
+FROM f WHERE series <> ''
 WINDOW w AS (PARTITION BY series ORDER BY released, movie_id)
 QUALIFY count(*) OVER (PARTITION BY series) > 1
 """)
