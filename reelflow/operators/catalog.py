@@ -64,8 +64,8 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def catalog_columns(movies: DataFrame) -> DataFrame:
-    """Per-movie parsed columns, before the join (parse once per film, not per pair)."""
+def catalog_columns(movies: DataFrame, *carried: str) -> DataFrame:
+    """Per-movie parsed columns, before the join (parse once per film, not per pair), and ``carried`` ones as they are."""
     genres = lists.names(lists.parse_records(F.col("genres"), GENRE_RECORDS))
     companies = lists.names(lists.parse_records(F.col("production_companies"), COMPANY_RECORDS))
     return movies.select(
@@ -74,7 +74,7 @@ def catalog_columns(movies: DataFrame) -> DataFrame:
         "budget", "revenue", nan_to_null(F.col("vote_average")).alias("vote_average"),
         "vote_count", nan_to_null(F.col("popularity")).alias("popularity"),
         nan_to_null(F.col("runtime")).alias("runtime"),
-        F.coalesce(F.col("overview"), F.lit("")).alias("review_text"))
+        F.coalesce(F.col("overview"), F.lit("")).alias("review_text"), *carried)
 
 
 def passes_money_floor(budget: Column, revenue: Column, floor: int = MONEY_FLOOR_DOLLARS) -> Column:
@@ -86,23 +86,30 @@ def passes_money_floor(budget: Column, revenue: Column, floor: int = MONEY_FLOOR
     return (budget >= floor) & (revenue >= floor)
 
 
-def build_catalog(movies: DataFrame, credits: DataFrame, studio_tiers: DataFrame,
-                  floor: int = MONEY_FLOOR_DOLLARS) -> DataFrame:
-    """Join movies to credits and derive the canonical catalogue columns.
+def film_rows(movies: DataFrame, *carried: str, floor: int = MONEY_FLOOR_DOLLARS) -> DataFrame:
+    """The exported films that pass the money floor, their list cells parsed."""
+    return catalog_columns(movies.where(passes_money_floor(F.col("budget"), F.col("revenue"), floor)), *carried)
 
-    Inner join on the film key; repeated keys on either side multiply rows,
-    exactly as a relational join does.  The money floor is applied to the
-    movies side before the join so the shuffle carries only surviving films,
-    and only the crew and cast fields needed are parsed.
-    """
-    studios = StudioLists.from_table(studio_tiers)
-    films = catalog_columns(movies.where(passes_money_floor(F.col("budget"), F.col("revenue"), floor)))
-    people = credits.select(
+
+def people_rows(credits: DataFrame, *carried: str) -> DataFrame:
+    """Director and top cast of each credits row; only the fields needed are parsed."""
+    return credits.select(
         F.col("movie_id"),
         lists.first_with_job(lists.parse_records(F.col("crew"), CREW_RECORDS), "Director",
                              "Unknown").alias("director"),
-        lists.top_names(lists.parse_records(F.col("cast"), CAST_RECORDS), 3).alias("top_cast"))
+        lists.top_names(lists.parse_records(F.col("cast"), CAST_RECORDS), 3).alias("top_cast"), *carried)
+
+
+def join_catalog(films: DataFrame, people: DataFrame, studio_tiers: DataFrame) -> DataFrame:
+    """The canonical catalogue columns of parsed films and people, followed by any further columns of ``films``.
+
+    Inner join on the film key; repeated keys on either side multiply rows,
+    exactly as a relational join does.
+    """
+    studios = StudioLists.from_table(studio_tiers)
     joined = films.join(people, "movie_id", "inner")
+    own = ("movie_id", "title", "release_date", "genres", "companies", "budget", "revenue", "vote_average", "vote_count", "popularity",
+           "runtime", "review_text")
     return joined.select(
         "movie_id", "title", "release_date", "genres",
         lists.first_or(F.col("genres"), "Unknown").alias("genre"),
@@ -110,7 +117,17 @@ def build_catalog(movies: DataFrame, credits: DataFrame, studio_tiers: DataFrame
         studio_tier(F.col("companies"), studios).alias("studio_tier"),
         (F.col("budget") / 1e6).alias("budget_millions"),
         (F.col("revenue") / 1e6).alias("revenue_millions"),
-        "vote_average", "vote_count", "popularity", "runtime", "review_text")
+        "vote_average", "vote_count", "popularity", "runtime", "review_text", *[c for c in films.columns if c not in own])
+
+
+def build_catalog(movies: DataFrame, credits: DataFrame, studio_tiers: DataFrame,
+                  floor: int = MONEY_FLOOR_DOLLARS) -> DataFrame:
+    """Join movies to credits and derive the canonical catalogue columns.
+
+    The money floor is applied to the movies side before the join, so the
+    shuffle carries only surviving films.
+    """
+    return join_catalog(film_rows(movies, floor=floor), people_rows(credits), studio_tiers)
 
 
 def money_floor_audit(movies: DataFrame, floor: int = MONEY_FLOOR_DOLLARS) -> DataFrame:

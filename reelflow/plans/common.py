@@ -6,12 +6,19 @@ import hashlib
 import logging
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from reelflow.functions.text import preprocess_review
 from reelflow.operators import catalog as cat
+from reelflow.operators import sentiment
+from reelflow.operators.sentiment import Lexicon
 from reelflow.session import code_fingerprint, new_output_dir, shared_dir
+from reelflow.sources.loose import resolve_text_column
+from reelflow.sources.schemas import TABLES
 from reelflow.sources.tables import read_stored, read_table, table_path
 
 log = logging.getLogger("reelflow")
@@ -24,13 +31,44 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "studio_tiers"))
 
 
+SOURCE = "source_file"  # a key of the input file a row came from
 CATALOG_INPUTS = ("movies", "credits", "studio_tiers")
 
 
 def catalog_table(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
     """The film catalogue as a stored table: built and written once per version of its inputs."""
-    return registered_table(spark, data_dir, "catalog", CATALOG_INPUTS, lambda: catalog(spark, data_dir),
-                            rebuild)
+    return registered_table(spark, data_dir, "catalog", CATALOG_INPUTS, lambda: scored_films(spark, data_dir).select(
+        catalog(spark, data_dir).columns), rebuild)
+
+
+def scored_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with sentiment scores, joined from what is stored per input file.
+
+    When a file of films or credits lands, only its rows are parsed and
+    scored; all others are read as stored.
+    """
+    films = per_file_table(spark, data_dir, "movies", "scored_films", ("lexicon",), lambda movies: enrich(
+        cat.film_rows(movies, SOURCE), Lexicon.from_table(read_table(spark, data_dir, "lexicon"))))
+    people = per_file_table(spark, data_dir, "credits", "people", (), lambda credits: cat.people_rows(credits, SOURCE))
+    return cat.join_catalog(films, people, read_table(spark, data_dir, "studio_tiers"))
+
+
+def enrich(catalog_df: DataFrame, lexicon: Lexicon, text_col: str | None = None) -> DataFrame:
+    """Clean each film's review text, score it, and band the score.
+
+    The text column is ``review_text`` when present, else found by its
+    aliases (``resolve_text_column``).
+    """
+    text_col = text_col or ("review_text" if "review_text" in catalog_df.columns
+                            else resolve_text_column(catalog_df))
+    scored = sentiment.score_text(catalog_df.withColumn("clean_text", preprocess_review(F.col(text_col))),
+                                  "clean_text", lexicon, prefix="lx")
+    return (scored.withColumnRenamed("lx_compound", "sentiment_score")
+            .withColumnRenamed("lx_pos_share", "pos_share")
+            .withColumnRenamed("lx_neg_share", "neg_share")
+            .withColumnRenamed("lx_neu_share", "neu_share")
+            .withColumn("sentiment_category", sentiment.category(F.col("sentiment_score")))
+            .withColumn("category_rank", sentiment.category_rank(F.col("sentiment_score"))))
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables) -> str:
@@ -48,6 +86,36 @@ def input_fingerprint(spark: SparkSession, data_dir: str, tables) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
+def per_file_table(spark: SparkSession, data_dir: str, table: str, name: str, also: tuple[str, ...],
+                   build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``build`` of a landed table, row by row, stored once per input file and read back for the files there now.
+
+    ``build`` must treat every row on its own and keep the column ``SOURCE``, which tells its file; ``also`` names the other tables
+    it reads.  Files that are new or changed are built in one job and added to
+    the store; those that are gone no longer count.
+    """
+    version = input_fingerprint(spark, data_dir, also)
+    facts = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    source = F.hex(F.xxhash64(F.lit(version), *[F.col(x) for x in facts])).alias(SOURCE)
+    landed = spark.read.format("binaryFile").load(table_path(data_dir, table)).select("path", source)
+    store = f"{shared_dir(spark).rstrip('/')}/file_registry/{name}"
+    known = read_stored(spark, store)
+    missing = (landed if known is None else landed.join(known, SOURCE, "left_anti")).collect()  # a row per new file
+    if missing:
+        target = new_output_dir(spark, name)
+        rows = spark.read.schema(TABLES[table]).parquet(*[r["path"] for r in missing])
+        build(rows.select("*", source)).write.partitionBy(SOURCE).parquet(target)
+        spark.createDataFrame([(r[SOURCE], target) for r in missing], f"{SOURCE} string, folder string").coalesce(1).write.mode("append").parquet(store)
+    sources = spark.read.parquet(store).join(landed, SOURCE, "left_semi").dropDuplicates([SOURCE]).collect()
+    schema = build(spark.createDataFrame([], TABLES[table]).withColumn(SOURCE, F.lit(""))).drop(SOURCE).schema
+    held: dict[str, list[str]] = {}
+    for r in sources:
+        held.setdefault(r["folder"], []).append(r[SOURCE])
+    parts = [spark.read.schema(StructType([*schema, StructField(SOURCE, StringType())])).parquet(folder).where(F.col(SOURCE).isin(own)).drop(SOURCE)
+             for folder, own in held.items()]
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
+
+
 def registered_table(spark: SparkSession, data_dir: str, name: str, inputs, build: Callable[[], DataFrame],
                      rebuild: bool = False) -> DataFrame:
     """A derived table stored once per version of its inputs and reused by later jobs.

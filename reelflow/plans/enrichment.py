@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.functions.text import preprocess_review, strip_tags
+from reelflow.functions.text import strip_tags
 from reelflow.operators import sentiment, stats
 from reelflow.operators.sentiment import Lexicon
-from reelflow.plans.common import catalog, catalog_table, registered_table, with_catalog
-from reelflow.sources.loose import resolve_text_column
+from reelflow.plans.common import catalog, catalog_table, enrich, registered_table, scored_films, with_catalog
 from reelflow.sources.tables import read_table
 
 ENRICHED_COLUMNS = ["movie_id", "title", "genre", "director", "lead_actor", "studio_tier",
@@ -18,24 +17,6 @@ ENRICHED_COLUMNS = ["movie_id", "title", "genre", "director", "lead_actor", "stu
                     "sentiment_category", "category_rank"]
 
 
-def enrich(catalog_df: DataFrame, lexicon: Lexicon, text_col: str | None = None) -> DataFrame:
-    """Clean each film's review text, score it, and band the score.
-
-    The text column is ``review_text`` when present, else found by its
-    aliases (``resolve_text_column``).
-    """
-    text_col = text_col or ("review_text" if "review_text" in catalog_df.columns
-                            else resolve_text_column(catalog_df))
-    scored = sentiment.score_text(catalog_df.withColumn("clean_text", preprocess_review(F.col(text_col))),
-                                  "clean_text", lexicon, prefix="lx")
-    return (scored.withColumnRenamed("lx_compound", "sentiment_score")
-            .withColumnRenamed("lx_pos_share", "pos_share")
-            .withColumnRenamed("lx_neg_share", "neg_share")
-            .withColumnRenamed("lx_neu_share", "neu_share")
-            .withColumn("sentiment_category", sentiment.category(F.col("sentiment_score")))
-            .withColumn("category_rank", sentiment.category_rank(F.col("sentiment_score"))))
-
-
 def enriched_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched catalogue as a lazy plan (all catalogue columns plus scores)."""
     return enrich(catalog(spark, data_dir), Lexicon.from_table(read_table(spark, data_dir, "lexicon")))
@@ -58,7 +39,7 @@ def enriched_table(spark: SparkSession, data_dir: str, rebuild: bool = False) ->
     executor re-reads stored data instead of recomputing the lineage.
     """
     return registered_table(spark, data_dir, "enriched_catalog", ENRICHED_INPUTS,
-                            lambda: enriched(spark, data_dir), rebuild)
+                            lambda: scored_films(spark, data_dir).select(*ENRICHED_COLUMNS), rebuild)
 
 
 def sentiment_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:

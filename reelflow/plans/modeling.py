@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import features as feat
 from reelflow.operators import models
-from reelflow.plans.common import catalog_table, input_fingerprint, registered_table, write_table
-from reelflow.plans.enrichment import ENRICHED_INPUTS, enriched_catalog
+from reelflow.plans.common import catalog_table, input_fingerprint, registered_table, scored_films, write_table
+from reelflow.plans.enrichment import ENRICHED_INPUTS
 from reelflow.session import new_output_dir, shared_dir
 from reelflow.sources.tables import read_stored
 
@@ -49,7 +49,7 @@ def tree_specs() -> dict[str, models.TreeSpec | models.RegularizedSpec]:
 def scored_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogue column plus sentiment scores, stored once per version of its inputs."""
     return registered_table(spark, data_dir, "scored_catalog", ENRICHED_INPUTS,
-                            lambda: enriched_catalog(spark, data_dir))
+                            lambda: scored_films(spark, data_dir))
 
 
 @dataclass
