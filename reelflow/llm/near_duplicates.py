@@ -32,6 +32,7 @@ SPLITS = 3  # times a run may split its sets
 BRANCHES = 2  # tokens that a bucket still too large is split on, each on its own
 TOKENS = sum(BRANCHES ** k for k in range(SPLITS))  # sampled per run, so that no two splits share one
 BUCKET = 1000  # sets compared in one task; larger buckets are split, then compared part against part
+BUCKET_BYTES = 32 << 20  # and the same for the size of their shingles, four bytes each
 SLICE_BYTES = 2 << 20
 
 
@@ -78,22 +79,23 @@ def shingle_sets(docs: DataFrame, width: int, tokens: int) -> DataFrame:
 
 
 def chosen_paths(sets: DataFrame, runs: int, bucket: int) -> DataFrame:
-    """Rows (doc_id, copies, path, n): the buckets with company that each set ends in, and their sizes.
+    """Rows (doc_id, copies, path, load): the buckets with company that each set ends in, and how many times as large as allowed they are.
 
     A run's splits form a tree; split ``node`` takes the run's token of that number and is followed by
     the splits ``node * BRANCHES + 1`` to ``node * BRANCHES + BRANCHES``.
     """
-    open_rows = sets.select("doc_id", "copies", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"), "tokens").select(
-        "doc_id", "copies", F.col("run").cast("long").alias("above"), F.lit(0).alias("node"),
+    open_rows = sets.select("doc_id", "copies", "bytes", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"), "tokens").select(
+        "doc_id", "copies", "bytes", F.col("run").cast("long").alias("above"), F.lit(0).alias("node"),
         F.slice("tokens", F.col("run") * TOKENS + 1, TOKENS).alias("own"))
     ended = None
     for depth in range(1, SPLITS + 1):
         rows = open_rows.withColumn("path", F.xxhash64("above", "node", F.get("own", "node"))).drop("above")
-        sized = rows.join(rows.groupBy("path").agg(F.count("node").alias("n")).where("n > 1"), "path")
-        small = (sized if depth == SPLITS else sized.where(F.col("n") <= bucket)).select("doc_id", "copies", "path", "n")
+        load = F.greatest(F.count("node") / bucket, F.sum("bytes") / BUCKET_BYTES)
+        sized = rows.join(rows.groupBy("path").agg(F.count("node").alias("n"), load.alias("load")).where("n > 1"), "path")
+        small = (sized if depth == SPLITS else sized.where("load <= 1")).select("doc_id", "copies", "path", "load")
         ended = small if ended is None else ended.union(small)
-        open_rows = sized.where(F.col("n") > bucket).select(
-            "doc_id", "copies", F.col("path").alias("above"), "own",
+        open_rows = sized.where("load > 1").select(
+            "doc_id", "copies", "bytes", F.col("path").alias("above"), "own",
             F.explode(F.sequence(F.col("node") * BRANCHES + 1, F.col("node") * BRANCHES + BRANCHES)).alias("node"))
     return ended
 
@@ -161,13 +163,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, width: int
     runs = runs_for(recall, similarity)
     sets = write_table(docs.sparkSession, shingle_sets(docs.where("doc_id is not null"), width, runs * TOKENS)
                        .withColumn("digest", F.md5("grams")), "shingle_sets")
-    members = sets.where(F.size("tokens") > 0).select("doc_id", "digest", "tokens")
+    members = sets.where(F.size("tokens") > 0).select("doc_id", "digest", "tokens", F.octet_length("grams").alias("bytes"))
     alike = members.groupBy("digest").agg(F.min("doc_id").alias("chosen"), F.count("digest").alias("copies"),
-                                          F.min("tokens").alias("tokens"))
-    ended = chosen_paths(alike.select(F.col("chosen").alias("doc_id"), "copies", "tokens"), runs, bucket)
-    paths = ended.groupBy("doc_id", "copies").agg(F.collect_list(F.struct("path", "n")).alias("ended"))
+                                          F.min("tokens").alias("tokens"), F.min("bytes").alias("bytes"))
+    ended = chosen_paths(alike.select(F.col("chosen").alias("doc_id"), "copies", "tokens", "bytes"), runs, bucket)
+    paths = ended.groupBy("doc_id", "copies").agg(F.collect_list(F.struct("path", "load")).alias("ended"))
     # a bucket that stayed too large is cut into parts, and each pair of parts is compared on its own
-    parts = F.ceil(F.col("bucket.n") / bucket)
+    parts = F.ceil("bucket.load")
     met = (paths.join(sets.select("doc_id", "grams").dropDuplicates(["doc_id"]), "doc_id")
            .select("doc_id", "copies", "grams", F.col("ended.path").alias("paths"), F.explode("ended").alias("bucket"))
            .withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))

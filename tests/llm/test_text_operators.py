@@ -148,8 +148,9 @@ def test_long_repeats_in_odd_texts(docs, rows, none):
     assert long_repeats.drop_long_repeats(none).count() == 0
 
 
-@pytest.mark.parametrize("bucket", [1000, 15])
-def test_near_duplicate_classes_and_links(docs, rows, none, bucket):
+@pytest.mark.parametrize("bucket,size", [(1000, 1 << 25), (15, 1 << 25), (1000, 2000)])
+def test_near_duplicate_classes_and_links(docs, rows, none, monkeypatch, bucket, size):
+    monkeypatch.setattr(near_duplicates, "BUCKET_BYTES", size)
     sets = {}
     for i, text in rows:
         w = (text or "").encode().split()
