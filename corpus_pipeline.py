@@ -6,11 +6,15 @@ reads it back, so a lost executor never costs more than one stage's work.
 
 All stages but the last return the columns of their input.  Rows are told
 apart by ``doc_id``; rows without one leave at the first stage, and repeated
-rows are treated alike.
+rows are treated alike.  A null or empty text has no words, so the quality
+rules reject it; a text that loses all its lines later stays as an empty one.
+An empty table passes through all stages.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ from reelflow.llm import bpe, line_dedup, mixing, near_duplicates, quality
 from reelflow.llm.tables import read_corpus, tokenizer_file
 from reelflow.plans.common import write_table
 
+FILE_BYTES = 32 << 20  # of text in a file of the mixture, about
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or are outliers for their language and source."""
@@ -40,13 +46,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat the documents of small sources until sources have their target weights; each document stays at least once."""
-    uses = mixing.mixture(docs.dropDuplicates(["doc_id"])).select("doc_id")
-    return docs.join(uses, "doc_id").select(docs.columns)
+    """Repeat the documents of small sources until sources have their target weights; each document stays at least once.
+
+    Rows lie in training order, from file to file and within each, so any
+    stretch of a file holds the sources in their weights.
+    """
+    uses = mixing.mixture(docs.dropDuplicates(["doc_id"])).select("doc_id", F.col("position").alias("_position"))
+    files = max(1, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / FILE_BYTES))
+    placed = docs.join(uses, "doc_id").repartitionByRange(files, "_position", "doc_id").sortWithinPartitions("_position", "doc_id")
+    return placed.select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document: (doc_id, n_tokens, token_ids)."""
+    """Token ids of every document, in the order of the rows: (doc_id, n_tokens, token_ids)."""
     return bpe.encode(docs, tokenizer_file(bpe.RANK_FILE))
 
 
