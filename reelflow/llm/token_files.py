@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelflow.llm.tables import read_corpus
 from reelflow.llm.tables import tokenizer_file as tokenizer_path
-from reelflow.llm.words import row_slices, text_buffers
+from reelflow.llm.words import row_slices, string_hashes, text_buffers
 from reelflow.operators.ordering import with_exclusive_prefix_sums
 from reelflow.plans.common import write_table
 from reelflow.session import new_output_dir
@@ -36,15 +36,15 @@ END_ID = 2
 FILE_BYTES = 64 << 20  # of text in a file, about
 STRIPE_BYTES = 16 << 20
 INDEXED_DOCS = 1000  # documents to a row group, the smallest range that a reader can skip
-KEPT_CHARS = 16 << 20  # of words a worker remembers before it starts anew
-SLICE_BYTES = 8 << 20
+KEPT_WORDS = 4_000_000  # distinct words a worker remembers before it starts anew, at about 30 bytes each
+SLICE_BYTES = 4 << 20
 
 # Here a space doesn't start a match: it lies between two white characters, or between one and the end.
 _UNCUT = r"[\s\x0B\x85\pZ] (?:[\s\x0B\x85\pZ]|$)"
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words met before; a word begins with its space."""
+    """Encodes texts word by word and remembers the ids of words met before by their hashes; a word begins with its space."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
@@ -58,29 +58,32 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.starts, self.chars = np.zeros(0, np.int32), np.zeros(1, np.int64), 0
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # of known words, by hash, and their places in ``starts``
+        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's end."""
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.int32), np.cumsum([len(x) for x in found], dtype=np.int64)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
         """Encode new words, given without their space; those that begin and end visibly go through the tokenizer as one text."""
-        solid = [bool(w) and not (w[0].isspace() or w[-1].isspace()) for w in words]
-        joined, single = list(compress(words, solid)), [w for w, x in zip(words, solid, strict=True) if not x]
+        solid = np.array([bool(w) and not (w[0].isspace() or w[-1].isspace()) for w in words])
+        joined, single = list(compress(words, solid)), list(compress(words, ~solid))
         ids, _ = self._encode([" " + " ".join(joined)] if joined else [])
         ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([len(w.encode()) + 1 for w in joined], dtype=np.int64)) + 1
         more_ids, more_ends = self._encode([" " + w for w in single])
-        self.known.update(zip(joined + single, range(len(self.known), len(self.known) + len(words)), strict=True))
+        new = np.concatenate([hashes[solid], hashes[~solid]])
+        order = np.argsort(new)
+        at = np.searchsorted(self.hashes, new[order])
+        self.hashes = np.insert(self.hashes, at, new[order])
+        self.places = np.insert(self.places, at, (len(self.starts) - 1 + order).astype(np.int32))
         self.starts = np.concatenate([self.starts, len(self.ids) + ends, len(self.ids) + len(ids) + more_ends])
         self.ids = np.concatenate([self.ids, ids, more_ids])
-        self.chars += sum(map(len, words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        if self.chars > KEPT_CHARS:
+        if len(self.hashes) > KEPT_WORDS:
             self.forget()
         uncut = pc.match_substring_regex(texts, _UNCUT)
         split = pc.split_pattern(pc.if_else(uncut, "", texts), " ")
@@ -90,10 +93,11 @@ class WordEncoder:
         later = np.ones(len(words), bool)
         later[first] = False
         coded = words.filter(pa.array(later)).dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if new := [w for w in distinct if w not in self.known]:
-            self._learn(new)
-        code = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        hashes = string_hashes(coded.dictionary)
+        known = np.append(self.hashes, np.uint64(0))[np.searchsorted(self.hashes, hashes)] == hashes
+        if not known.all():
+            self._learn(coded.dictionary.filter(pa.array(~known)).to_pylist(), hashes[~known])
+        code = self.places[np.searchsorted(self.hashes, hashes)][coded.indices.to_numpy()]
         starts, ends = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
         starts[later], ends[later] = self.starts[code], self.starts[code + 1]
         starts[first], ends[first] = len(self.ids) + np.r_[0, head_ends[:-1]], len(self.ids) + head_ends
@@ -132,6 +136,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     (docs.repartitionByRange(max(1, math.ceil(size / FILE_BYTES)), "doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(run, "doc_id long, token_ids array<int>").write.mode("errorifexists")
+     .option("compression", "none")  # the ids are packed as it is
      .option("orc.stripe.size", STRIPE_BYTES).option("orc.row.index.stride", INDEXED_DOCS)
      .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", 0.01).orc(folder))
 

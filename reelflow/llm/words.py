@@ -73,6 +73,12 @@ def row_slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[i
         first = min(last, n)
 
 
+def string_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole string."""
+    data, offsets = text_buffers(texts)
+    return Spans(_BYTE_VALUES[data[offsets[0]:offsets[-1]]]).hashes(offsets[:-1] - offsets[0], offsets[1:] - offsets[0])
+
+
 def hashed_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and the index of each text's first word (with the total at the end)."""
     data, offsets = text_buffers(texts)
