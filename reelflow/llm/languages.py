@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.llm.tables import read_corpus
@@ -68,7 +68,7 @@ def fit_trigrams(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[l
 
 
 def text_evidence(records: DataFrame, model: np.ndarray) -> DataFrame:
-    """Replace ``text`` by ``evidence``: the log-likelihood of each language, tempered for long texts."""
+    """Replace ``text`` by ``evidence``, the log-likelihood of each language, tempered for long texts, and ``likely``, its share."""
     names = [c for c in records.columns if c != "text"]
 
     def run(batches):
@@ -85,23 +85,22 @@ def text_evidence(records: DataFrame, model: np.ndarray) -> DataFrame:
                     sums = np.concatenate([[0.0], np.cumsum(logs[cells], dtype=np.float64)])
                     found[a:b, k] = (sums[np.minimum(ends, len(cells))] - sums[np.minimum(at[:-1], len(cells))]) * np.minimum(
                         1.0, SURE_TRIGRAMS / np.maximum(n, 1))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(list(found), pa.list_(pa.float64()))],
-                                             [*names, "evidence"])
+            likely = np.exp(found - found.max(1, keepdims=True))
+            likely /= likely.sum(1, keepdims=True)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *(pa.array(list(x), pa.list_(pa.float64())) for x in (found, likely))],
+                                             [*names, "evidence", "likely"])
 
     kinds = ", ".join(f"{c} {records.schema[c].dataType.simpleString()}" for c in names)
-    return records.select(*names, F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, f"{kinds}, evidence array<double>")
+    return records.select(*names, F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, f"{kinds}, evidence array<double>, likely array<double>")
 
 
-def _shares(logs: Column) -> Column:
-    """Probabilities from log-probabilities known up to a constant."""
-    scaled = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    return F.transform(scaled, lambda x: x / F.aggregate(scaled, F.lit(0.0), lambda a, b: a + b))
+def _totals(rows: DataFrame, key: str) -> DataFrame:
+    """Expected rows per language (``held``) and in all (``size``) for each value of ``key``.
 
-
-def _totals(rows: DataFrame, key: str, n: int) -> DataFrame:
-    """Expected rows per language for each value of ``key``."""
-    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.sum(F.get("likely", F.lit(k))).alias(f"n{k}") for k in range(n)]).select(
-        key, F.array(*[f"n{k}" for k in range(n)]).alias("held"))
+    Languages are summed as rows, not columns, so the plan is the same for three languages as for three hundred.
+    """
+    sums = rows.where(F.col(key).isNotNull()).select(key, F.posexplode("likely").alias("k", "share")).groupBy(key, "k").agg(F.sum("share").alias("total"))
+    return sums.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("k", "total"))).getField("total").alias("held"), F.sum("total").alias("size"))
 
 
 def _attach(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
@@ -128,31 +127,31 @@ def identify_languages(records: DataFrame, langs: list[str], model: np.ndarray)
         return records.select(*keys, nothing.cast("string").alias("lang"), nothing.cast("double").alias("probability"), nothing.cast("string").alias("text_lang"))
     evidence = write_table(records.sparkSession, text_evidence(records, model), "language_evidence")
     keys = [c for c in records.columns if c not in ("text", "markup", "suffix", "domain", "host")]
-    rows = evidence.withColumn("likely", _shares(F.col("evidence"))).withColumn(
-        "salt", F.pmod(F.xxhash64(*keys), F.lit(SALTS)).cast("int"))
-    overall = rows.agg(*[F.coalesce(F.sum(F.get("likely", F.lit(k))), F.lit(0.0)) for k in range(n)]).first()
-    total = sum(overall) or 1.0
-    base = F.array(*[F.lit((x + 1.0) / (total + n)) for x in overall])
-    counts = F.array(*[F.lit(float(x)) for x in overall])
-    sum_of = lambda held: F.aggregate(held, F.lit(0.0), lambda a, b: a + b)
-    smoothed = lambda held, wider: F.zip_with(held, wider, lambda h, w: (h + SMOOTHING * w) / (
-        sum_of(held) + SMOOTHING))
-    domains = _totals(rows, "domain", n).select("domain", smoothed(F.col("held"), base).alias("domain_shares"))
-    hosts = rows.where("host is not null").groupBy("host").agg(
-        F.min("domain").alias("domain"), *[F.sum(F.get("likely", F.lit(k))).alias(f"n{k}") for k in range(n)])
-    hosts = hosts.withColumn("held", F.array(*[f"n{k}" for k in range(n)])).join(domains, "domain", "left").select(
-        "host", smoothed(F.col("held"), F.coalesce("domain_shares", base)).alias("prior"), sum_of(F.col("held")).alias("size"))
+    rows = evidence.withColumn("salt", F.pmod(F.xxhash64(*keys), F.lit(SALTS)).cast("int"))
+    overall = np.zeros(n)
+    for r in rows.select(F.posexplode("likely").alias("k", "share")).groupBy("k").agg(F.sum("share").alias("total")).collect():
+        overall[r["k"]] = r["total"]
+    total = float(overall.sum()) or 1.0
+    base, counts = (F.array(*map(F.lit, x.tolist())) for x in ((overall + 1.0) / (total + n), overall))
+    smoothed = lambda wider: F.zip_with("held", wider, lambda h, w: (h + SMOOTHING * w) / (F.col("size") + SMOOTHING))
+    domains = _totals(rows, "domain").select("domain", smoothed(base).alias("domain_shares"))
+    domain_of = rows.where("host is not null").groupBy("host").agg(F.min("domain").alias("domain"))
+    hosts = _totals(rows, "host").join(domain_of, "host").join(domains, "domain", "left").select(
+        "host", smoothed(F.coalesce("domain_shares", base)).alias("prior"), "size")
     rows = _attach(rows, hosts, "host")
     logs = F.zip_with("evidence", F.coalesce("prior", base), lambda x, p: x + F.log(p))
     for key in ("markup", "suffix"):  # how much more often than overall a language comes with this value
-        seen = _totals(rows, key, n).withColumn("size", sum_of(F.col("held"))).select(
+        seen = _totals(rows, key).select(
             key, "size", F.zip_with("held", counts, lambda h, c: F.log((h + SMOOTHING * F.col("size") / total) / (c + SMOOTHING))).alias(f"{key}_logs"))
         rows = _attach(rows, seen, key)
         logs = F.zip_with(logs, F.coalesce(f"{key}_logs", F.array_repeat(F.lit(0.0), n)), lambda x, y: x + y)
     names = F.array(*map(F.lit, langs))
-    best = lambda shares: F.get(names, (F.array_position(shares, F.array_max(shares)) - 1).cast("int"))
-    return rows.withColumn("fused", _shares(logs)).select(
-        *keys, best(F.col("fused")).alias("lang"), F.array_max("fused").alias("probability"), best(F.col("likely")).alias("text_lang"))
+    best = lambda values: F.get(names, (F.array_position(values, F.array_max(values)) - 1).cast("int"))
+    # the best language's share is one over the sum of all likelihoods relative to its own
+    start = F.struct(F.array_max("fused").alias("top"), F.lit(0.0).alias("sum"))
+    share = F.aggregate("fused", start, lambda s, x: F.struct(s["top"].alias("top"), (s["sum"] + F.exp(x - s["top"])).alias("sum")), lambda s: 1.0 / s["sum"])
+    return rows.withColumn("fused", logs).select(
+        *keys, best(F.col("fused")).alias("lang"), share.alias("probability"), best(F.col("likely")).alias("text_lang"))
 
 
 def page_records(pages: DataFrame) -> DataFrame:

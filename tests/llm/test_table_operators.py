@@ -121,8 +121,8 @@ def test_language_on_documents_the_model_has_not_seen(spark, sf_dir):
 
 
 def test_languages_without_labels_and_with_many(spark, monkeypatch):
-    """Texts made up for the test: thirty languages of one word each, in a model with room for four at full size."""
-    monkeypatch.setattr(languages, "MODEL_CELLS", 1 << 18)
+    """Texts made up for the test: three hundred languages of one word each, in a model with room for 32 at full size."""
+    monkeypatch.setattr(languages, "MODEL_CELLS", 1 << 21)
     schema = "doc_id long, lang string, text string, source string"
     for rows in ([], [(1, None, "some text", "s"), (2, None, None, None)]):
         docs = spark.createDataFrame(rows, schema)
@@ -130,11 +130,11 @@ def test_languages_without_labels_and_with_many(spark, monkeypatch):
         got = languages.identify_languages(languages.document_records(docs), langs, model).collect()
         assert langs == [] and sorted(r["doc_id"] for r in got) == [r[0] for r in rows] and all(r["lang"] is None for r in got)
     word = lambda k: hashlib.md5(str(k).encode()).hexdigest()
-    docs = spark.createDataFrame([(i, f"l{i % 30}", f"{word(i % 30)} " * 5, None) for i in range(120)], schema)
+    docs = spark.createDataFrame([(i, f"l{i % 300}", f"{word(i % 300)} " * 5, None) for i in range(1200)], schema)
     langs, model = languages.fit_trigrams(docs)
-    few = docs.where("doc_id < 40")
+    few = docs.where("doc_id < 400")
     got = languages.identify_languages(languages.document_records(few), langs, model).join(few.select("doc_id", F.col("lang").alias("truth")), "doc_id")
-    assert len(langs) == 30 and model.shape == (30, 1 << 13) and got.where("lang = truth").count() == 40
+    assert len(langs) == 300 and model.shape == (300, 1 << 12) and got.where("lang = truth").count() == 400
 
 
 def test_host_evidence_follows_bayes_rule(spark, monkeypatch):
