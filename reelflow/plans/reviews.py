@@ -1,4 +1,4 @@
-"""Review-text jobs: dealt corpus reviews, overview templates, model sentiment, synthetic films."""
+"""Review-text jobs: dealt corpus reviews, overview templates, model sentiment, review themes, synthetic films."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators import catalog as cat
-from reelflow.operators import classifier, reviews, synthetic
-from reelflow.plans.common import catalog_table, registered_table, write_table
+from reelflow.operators import classifier, reviews, synthetic, themes
+from reelflow.plans.common import catalog_table, parse_records_sql, registered_table, write_table
 from reelflow.plans.enrichment import ENRICHED_INPUTS, enriched_table
 from reelflow.sources.tables import read_table
 
@@ -69,3 +69,35 @@ def synthetic_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = spark.range(n).select((F.col("id") + 1).alias("movie_id"))
     films = movies.select(cat.primary_genre(F.col("genres")).alias("genre"), "budget", "revenue", "vote_average", "vote_count")
     return synthetic.synthetic_catalog(ids, films)
+
+
+def review_themes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of praise and complaint per genre, over every landed review."""
+    genre = F.coalesce(F.get("genres", F.lit(0)), F.lit("Unknown"))
+    films = cat.catalog_columns(read_table(spark, data_dir, "movies")).select("movie_id", "vote_count", genre.alias("genre")).groupBy("movie_id").agg(
+        F.min_by("genre", F.struct(-F.col("vote_count"), "genre")).alias("genre"))
+    return themes.review_themes(themes.rated_reviews(read_table(spark, data_dir, "review_pages")), films)
+
+
+REVIEW_THEMES_SQL = f"""
+WITH films AS (
+  SELECT movie_id, arg_min(genre, (-vote_count, genre)) AS genre FROM (
+    SELECT id AS movie_id, vote_count, coalesce(list_filter(list_transform({parse_records_sql('genres', '[{"name":"VARCHAR"}]')},
+           lambda r: r.name), lambda n: n IS NOT NULL)[1], 'Unknown') AS genre FROM movies) GROUP BY movie_id),
+entries AS (
+  SELECT DISTINCT movie_id, r.author, r.created_at, r.content, r.author_details.rating AS rating
+  FROM (SELECT movie_id, unnest(results) AS r FROM review_pages)),
+said AS (
+  SELECT genre, rating >= 7 AS good,
+         list_distinct(regexp_extract_all(lower(regexp_replace(content, '<[^>]*>', ' ', 'g')), '{themes.WORD.replace("'", "''")}')) AS words
+  FROM entries JOIN films USING (movie_id) WHERE NOT isnan(rating) AND (rating >= 7 OR (rating > 0 AND rating < 5))),
+sizes AS (SELECT genre, count(*) FILTER (good) AS g, count(*) FILTER (NOT good) AS b FROM said WHERE len(words) > 0 GROUP BY genre),
+counts AS (
+  SELECT genre, word, count(*) FILTER (good) AS good_reviews, count(*) FILTER (NOT good) AS bad_reviews
+  FROM (SELECT genre, good, unnest(words) AS word FROM said) GROUP BY genre, word),
+shares AS (SELECT *, (good_reviews + bad_reviews) / (g + b) AS p FROM counts JOIN sizes USING (genre) WHERE g > 0 AND b > 0),
+scored AS (SELECT *, CASE WHEN p = 1 THEN 0 ELSE (good_reviews / g - bad_reviews / b) / sqrt(p * (1 - p) * (1 / g + 1 / b)) END AS z FROM shares),
+sides AS (SELECT *, CASE WHEN z > 0 THEN 'praise' ELSE 'complaint' END AS side FROM scored WHERE z <> 0)
+SELECT genre, side, row_number() OVER (PARTITION BY genre, side ORDER BY abs(z) DESC, word) AS rank, word, good_reviews, bad_reviews, z
+FROM sides QUALIFY rank <= 20
+"""
