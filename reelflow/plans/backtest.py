@@ -1,4 +1,8 @@
-"""How well revenue would have been predicted: learn from older films, predict the newest."""
+"""What past films say about revenue.
+
+How well it would have been predicted (learn from older films, predict the
+newest), and what goes with it when the rest is held constant.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +15,15 @@ from pyspark.sql import functions as F
 
 from reelflow.functions.dates import iso_date
 from reelflow.operators import features as feat
-from reelflow.operators import models
+from reelflow.operators import models, sentiment
+from reelflow.operators.drivers import group_effects
 from reelflow.operators.ordering import with_global_index
 from reelflow.operators.releases import first_of_each
 from reelflow.operators.track_records import track_records
 from reelflow.plans.common import catalog, with_catalog, write_table
+from reelflow.plans.ingest import reviews
 from reelflow.plans.modeling import scored_catalog_table, tree_specs
+from reelflow.sources.tables import read_table
 
 log = logging.getLogger("reelflow")
 
@@ -74,6 +81,31 @@ def revenue_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+DRIVERS = ["budget", "sentiment", "summer", "holiday", "major_studio", "mid_studio", "director_record", "actor_record"]
+
+
+def film_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What may go with a film's revenue, for dated films with reviews: ``DRIVERS``, genre and log revenue.
+
+    Track records are those of the release day, so a film's own revenue isn't among its drivers.
+    """
+    films = write_table(spark, dated_films(scored_catalog_table(spark, data_dir), catalog(spark, data_dir).columns), "dated_films")
+    records = track_records(films.withColumn("release_date", iso_date(F.col("release_date"))))
+    heard = sentiment.review_rollup(reviews(spark, data_dir), films.select("movie_id"), sentiment.Lexicon.from_table(read_table(spark, data_dir, "lexicon")))
+    month = F.month(iso_date(F.col("release_date")))
+    return films.select("movie_id", "genre", "release_date", "studio_tier", "budget_millions", "revenue_millions").join(records, "movie_id").join(
+        heard.where("review_count > 0").select("movie_id", "lexicon_mean"), "movie_id").select(
+        "movie_id", "genre", F.ln("revenue_millions").alias("log_revenue"), F.ln("budget_millions").alias("budget"), F.col("lexicon_mean").alias("sentiment"),
+        month.between(5, 8).cast("int").alias("summer"), (month >= 11).cast("int").alias("holiday"),
+        (F.col("studio_tier") == "Major").cast("int").alias("major_studio"), (F.col("studio_tier") == "Mid").cast("int").alias("mid_studio"),
+        F.log1p("director_past_revenue").alias("director_record"), F.log1p("actor_past_revenue").alias("actor_record"))
+
+
+def revenue_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How budget, sentiment, season, studio and track records each go with revenue, the others and the genre held constant."""
+    return group_effects(film_drivers(spark, data_dir), DRIVERS, "log_revenue", "genre")
+
+
 # Reference SQL (DuckDB) for the test films and their track records; tests compare the Spark plan with it.
 TRACK_RECORDS_SQL = with_catalog(r"""
 , f AS (SELECT movie_id, CAST(release_date AS DATE) AS day, director, lead_actor, revenue_millions AS r FROM catalog
