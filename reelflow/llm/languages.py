@@ -104,7 +104,11 @@ def _totals(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _attach(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Left join on a key that may hold most rows: groups of many rows (``size``) are repeated per salt, their rows spread over salts."""
+    """Left join on a key that may hold most rows: groups of many rows (``size``) are repeated per salt, their rows spread over salts.
+
+    The groups are written first, so that the plans of several joins don't grow with each other's.
+    """
+    groups = write_table(rows.sparkSession, groups, f"language_{key}")
     spread = groups.withColumn("own_salt", F.explode(F.sequence(F.lit(0), F.when(F.col("size") >= SPREAD, SALTS - 1).otherwise(0)))).drop("size")
     large = spread.where("own_salt > 0").select(key, F.col("own_salt").alias("salt"), F.lit(True).alias("large"))
     return rows.join(large, [key, "salt"], "left").withColumn("own_salt", F.when(F.col("large"), F.col("salt")).otherwise(0)).drop("large").join(
@@ -138,19 +142,19 @@ def identify_languages(records: DataFrame, langs: list[str], model: np.ndarray)
     domain_of = rows.where("host is not null").groupBy("host").agg(F.min("domain").alias("domain"))
     hosts = _totals(rows, "host").join(domain_of, "host").join(domains, "domain", "left").select(
         "host", smoothed(F.coalesce("domain_shares", base)).alias("prior"), "size")
-    rows = _attach(rows, hosts, "host")
+    fused = _attach(rows, hosts, "host")
     logs = F.zip_with("evidence", F.coalesce("prior", base), lambda x, p: x + F.log(p))
     for key in ("markup", "suffix"):  # how much more often than overall a language comes with this value
         seen = _totals(rows, key).select(
             key, "size", F.zip_with("held", counts, lambda h, c: F.log((h + SMOOTHING * F.col("size") / total) / (c + SMOOTHING))).alias(f"{key}_logs"))
-        rows = _attach(rows, seen, key)
+        fused = _attach(fused, seen, key)
         logs = F.zip_with(logs, F.coalesce(f"{key}_logs", F.array_repeat(F.lit(0.0), n)), lambda x, y: x + y)
     names = F.array(*map(F.lit, langs))
     best = lambda values: F.get(names, (F.array_position(values, F.array_max(values)) - 1).cast("int"))
     # the best language's share is one over the sum of all likelihoods relative to its own
     start = F.struct(F.array_max("fused").alias("top"), F.lit(0.0).alias("sum"))
     share = F.aggregate("fused", start, lambda s, x: F.struct(s["top"].alias("top"), (s["sum"] + F.exp(x - s["top"])).alias("sum")), lambda s: 1.0 / s["sum"])
-    return rows.withColumn("fused", logs).select(
+    return fused.withColumn("fused", logs).select(
         *keys, best(F.col("fused")).alias("lang"), share.alias("probability"), best(F.col("likely")).alias("text_lang"))
 
 
