@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelflow.operators import features as feat
 from reelflow.operators import reviews
 from reelflow.operators.sentiment import Lexicon
-from reelflow.plans.common import catalog_table, write_table
+from reelflow.plans.common import catalog_table, enrich, write_table
 from reelflow.plans.enrichment import ENRICHED_COLUMNS
 from reelflow.plans.modeling import FeatureSet, holdout_report, train_models
 from reelflow.plans.reviews import films_with_rating
