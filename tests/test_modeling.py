@@ -6,6 +6,7 @@ from types import ModuleType
 
 import pytest
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from reelflow.operators import features, models, scoring as rules, sentiment
 from reelflow.plans import modeling, scoring
@@ -126,3 +127,12 @@ def test_a_full_size_lexicon_scores_like_a_small_one(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
     got = {r["id"]: r["lx_compound"] for r in sentiment.score_text(df, "t", lexicon).collect()}
     assert got == {i: pytest.approx(score(t, words, {"very": 0.293}, {"not"})[0]) for i, t in enumerate(texts)}
+
+
+def test_a_tree_fit_has_as_many_tasks_as_its_rows_call_for(spark, monkeypatch):
+    rows = spark.range(1000).repartition(12)
+    assert models.dealt_for_fit(rows).select(F.spark_partition_id()).distinct().count() == 1
+    monkeypatch.setattr(models, "ROWS_PER_FIT_TASK", 300)
+    dealt = models.dealt_for_fit(rows)
+    assert dealt.select(F.spark_partition_id()).distinct().count() == 4
+    assert sorted(r["id"] for r in dealt.collect()) == list(range(1000))
