@@ -43,6 +43,15 @@ def test_the_share_reranked_follows_the_data():
     assert shares[0] < 0.1 < 0.4 < shares[1] <= 1
 
 
+def test_texts_are_left_out_while_the_mixture_is_planned(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "x" * (i % 50), f"s{i % 3}") for i in range(300)] + [(300, None, None)], "doc_id long, text string, source string")
+    seen, real = [], mixing.mixture
+    monkeypatch.setattr(mixing, "mixture", lambda rows, **more: seen.append(rows.columns) or real(rows, **more))
+    placed = [r["doc_id"] for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    assert "text" not in seen[0]
+    assert placed == [r["doc_id"] for r in real(docs).orderBy("position", "doc_id").collect()]
+
+
 @pytest.mark.parametrize("size", [64, 768])
 def test_neighbours_in_several_blocks_and_query_batches(spark, monkeypatch, size):
     monkeypatch.setattr(neighbours, "BLOCK", 1500)
