@@ -61,3 +61,8 @@ def test_the_driver_gets_five_numbers_a_node(rows, monkeypatch):
     monkeypatch.setattr(trees.Growth, "trees", counted)
     trees.fit_forests(rows.repartition(3), [None], 5, 3, 2)
     assert len(sent) == 3 and all(n <= 5 * 5 * 2 ** level for level, n in enumerate(sent))
+
+
+def test_every_tree_of_a_forest_counts_the_same_for_importance(rows):
+    forest = trees.fit_forests(rows.coalesce(1), [None], 5, 3, 2)[0]
+    assert forest.gain.sum(axis=1) == pytest.approx([1.0] * 5)
