@@ -66,3 +66,27 @@ def test_the_driver_gets_five_numbers_a_node(rows, monkeypatch):
 def test_every_tree_of_a_forest_counts_the_same_for_importance(rows):
     forest = trees.fit_forests(rows.coalesce(1), [None], 5, 3, 2)[0]
     assert forest.gain.sum(axis=1) == pytest.approx([1.0] * 5)
+
+
+def test_flags_that_share_a_code_are_summed_apart():
+    draws = np.random.default_rng(2)
+    widths = np.array([32, 2, 2, 3, 2, 2, 7])
+    ranges, label = np.stack([draws.integers(0, w, 400) for w in widths]), draws.random(400)
+    codes = trees.Codes(widths)
+    share = trees.Share(0, 0, 0, codes.of(ranges), label, np.zeros(400))
+    growth = trees.Growth(2, 2, 1, [widths], [codes])
+    split = np.array([3], np.int16), np.array([1], np.uint8), None  # rows above range 1 of the fourth feature go right
+    (_, sums), = growth.sums(share, range(1), lambda share, tree: (np.ones(400), label), 1, {(0, 0): split})
+    for node, rows in enumerate([ranges[3] <= 1, ranges[3] > 1]):
+        for k, weights in enumerate([None, label[rows]]):
+            plain = np.concatenate([np.bincount(x[rows], weights, w) for x, w in zip(ranges, widths)])
+            assert sums[k, node] == pytest.approx(plain, rel=1e-5)
+    assert len(share.codes) == 3
+
+
+def test_boosting_starts_no_more_tasks_than_can_run_at_once(rows):
+    at_once = rows.sparkSession.sparkContext.defaultParallelism
+    grower = trees.Grower(rows.repartition(at_once), [1, 2, 3], 3, 2)
+    assert grower.shares.getNumPartitions() == at_once
+    assert grower.shares.count() == 3 * grower.blocks
+    grower.shares.unpersist()
